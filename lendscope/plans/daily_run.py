@@ -141,6 +141,19 @@ def daily_lending_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.facts
 
 
+def _fact_table_from_clean_feed_sql() -> str:
+    from lendscope.plans.facts import COMPUTE_METRICS_SQL
+    from lendscope.plans.feed import CLEAN_FEED_SQL
+
+    body = COMPUTE_METRICS_SQL.strip()
+    assert body.startswith("WITH base AS")
+    body = body.replace("FROM borrow_metrics)", "FROM clean_feed_rows)", 1)
+    return "WITH clean_feed_rows AS (" + CLEAN_FEED_SQL + "),\n" + body[len("WITH "):]
+
+
+DAILY_LENDING_RUN_SQL = _fact_table_from_clean_feed_sql()
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows at the raw, clean and metrics stages, as counted while the daily run wrote them."""
     run = run_daily(spark, read_feed(spark, tables_dir), read_eligibility(spark, tables_dir), job_folder(spark, "daily_lending_run"))
