@@ -27,10 +27,14 @@ def number_in_order(df: DataFrame, order: list[str], column: str = "ingest_seq",
     Rows are range-partitioned and sorted on ``order``; each row's index inside its
     partition comes from ``monotonically_increasing_id`` (partition id in the upper
     bits), and a running total over one count per partition gives the offsets.
+    The tagged rows are checkpointed (to the session's checkpoint folder) so the
+    counts and the rows come from one materialisation, whatever order the input
+    arrives in.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))

@@ -103,9 +103,9 @@ def run_daily(
     panel.write.mode("overwrite").parquet(f"{root}/clean_panel")
     stored_panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{root}/clean_panel")
 
-    facts = compute_metrics(stored_panel, eligibility, settings).observe(fact_obs, rows)
+    facts = compute_metrics(stored_panel, eligibility, settings)
     staged = f"{root}/versions/run-{uuid.uuid4().hex[:12]}"
-    write_typed_partitioned(facts, staged)
+    write_typed_partitioned(facts, staged, observation=fact_obs)
     staged_facts = spark.read.schema(FACT_SCHEMA).parquet(staged)
     violations = key_violations(staged_facts, settings)
     if any(violations.values()):

@@ -69,7 +69,14 @@ ORDER BY utilization_pct DESC NULLS LAST, symbol""",
 def create_serving_views(
     spark: SparkSession, table: str, settings: Settings = DEFAULT_SETTINGS, temporary: bool = False
 ) -> list[str]:
-    """Create or replace the four views over ``table``; they resolve the table by name at query time."""
+    """Create or replace the four views over ``table``; they resolve the table by name at query time.
+
+    Persistent views replace any same-named temporary views of this session first,
+    since a temporary view would otherwise shadow them.
+    """
+    if not temporary:
+        for name in VIEW_NAMES:
+            spark.catalog.dropTempView(name)
     for statement in serving_view_sql(table, settings, temporary).values():
         spark.sql(statement)
     return list(VIEW_NAMES)
