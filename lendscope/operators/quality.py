@@ -122,9 +122,12 @@ def check_axis_distinctness(facts: DataFrame, settings: Settings = DEFAULT_SETTI
     return pairs.withColumn("ok", true_or_false(F.abs("r") < F.lit(settings.max_axis_correlation)))
 
 
-def axis_firing_rates(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Share of rows firing each axis, over all rows ('panel') and the latest date ('latest')."""
-    rows = facts.dropDuplicates()
+def axis_firing_rates(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS, distinct: bool = True) -> DataFrame:
+    """Share of rows firing each axis, over all rows ('panel') and the latest date ('latest').
+
+    ``distinct=False`` skips removing repeated rows, for a table whose keys are known unique.
+    """
+    rows = facts.dropDuplicates() if distinct else facts
     c = F.col
     a, b, x = axis_predicates(c("utilization_pct"), c("borrow_fee_bps"), c("days_to_cover_proxy"), settings)
     latest = c("date") == rows.select(F.max("date")).scalar()
@@ -142,11 +145,14 @@ def axis_firing_rates(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     return wide.select(F.explode(F.array(*cells)).alias("_c")).select("_c.scope", "_c.axis", "_c.rate")
 
 
-def htb_diagnostics(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Correlations, firing rates (panel and latest) and the latest date in nine rows."""
-    rows = facts.dropDuplicates()
+def htb_diagnostics(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS, distinct: bool = True) -> DataFrame:
+    """Correlations, firing rates (panel and latest) and the latest date in nine rows.
+
+    ``distinct=False`` skips removing repeated rows, for a table whose keys are known unique.
+    """
+    rows = facts.dropDuplicates() if distinct else facts
     corr = pair_correlations(rows).select(F.lit("corr").alias("section"), F.col("pair").alias("item"), F.col("r").alias("value"))
-    rates = axis_firing_rates(rows, settings).select(
+    rates = axis_firing_rates(rows, settings, distinct=False).select(
         F.concat(F.lit("firing_"), F.col("scope")).alias("section"), F.col("axis").alias("item"), F.col("rate").alias("value")
     )
     return corr.unionByName(rates).withColumn("latest_date", rows.select(F.max("date")).scalar())

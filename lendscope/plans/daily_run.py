@@ -26,7 +26,7 @@ from lendscope.plans.views import create_serving_views, view_row_counts
 from lendscope.session import job_folder
 from lendscope.settings import DEFAULT_SETTINGS, Settings
 from lendscope.sources.io import point_table, read_csv, write_csv, write_text, write_typed_partitioned
-from lendscope.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, PANEL_SCHEMA
+from lendscope.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, PANEL_SCHEMA, SECTOR_PRESSURE_SCHEMA
 from lendscope.sources.tables import read_eligibility, read_facts, read_feed
 
 FACT_TABLE = "daily_borrow_metrics"
@@ -102,24 +102,30 @@ def run_daily(
     panel = clean_feed(feed.observe(raw_obs, rows), settings).observe(clean_obs, rows)
     panel.write.mode("overwrite").parquet(f"{root}/clean_panel")
     stored_panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{root}/clean_panel")
+    # The fact table has exactly the panel's keys and rows, so its key checks run on the
+    # stored panel, before any fact row is written.
+    violations = key_violations(stored_panel, settings)
+    if any(violations.values()):
+        raise PublishRejected(violations)
 
     facts = compute_metrics(stored_panel, eligibility, settings)
     staged = f"{root}/versions/run-{uuid.uuid4().hex[:12]}"
     write_typed_partitioned(facts, staged, observation=fact_obs)
-    staged_facts = spark.read.schema(FACT_SCHEMA).parquet(staged)
-    violations = key_violations(staged_facts, settings)
-    if any(violations.values()):
-        raise PublishRejected(violations)
+    if fact_obs.get["rows"] != clean_obs.get["rows"]:
+        raise RuntimeError("fact rows differ from clean panel rows; nothing published")
     point_table(spark, table, staged)
     create_serving_views(spark, table, settings)
 
     published = spark.table(table).select(*FACT_COLUMNS)
-    snap = serving.snapshot(published)
-    scores = sectors.sector_pressure(snap, settings)
-    scores.write.mode("overwrite").parquet(f"{root}/sector_pressure")
+    latest = fact_obs.get["max_date"]
+    snap = serving.snapshot(published, latest)
+    sectors.sector_pressure(snap, settings).write.mode("overwrite").parquet(f"{root}/sector_pressure")
+    scores = spark.read.schema(SECTOR_PRESSURE_SCHEMA).parquet(f"{root}/sector_pressure")
     memo_rows = memo_ops.render_memo(memo_ops.memo_facts(snap, scores, settings), settings)
     write_memo(memo_rows, f"{root}/memo")
-    quality.htb_diagnostics(published, settings).write.mode("overwrite").parquet(f"{root}/diagnostics")
+    quality.htb_diagnostics(published, settings, distinct=False).write.mode("overwrite").parquet(
+        f"{root}/diagnostics"
+    )
 
     counts = [(stage, int(obs.get["rows"])) for stage, obs in (("raw", raw_obs), ("clean", clean_obs), ("metrics", fact_obs))]
     spark.createDataFrame(counts, "stage string, rows bigint").write.mode("overwrite").parquet(f"{root}/stage_row_counts")
