@@ -74,6 +74,24 @@ SELECT pair, r, coalesce(abs(r) < 0.9, false) AS ok FROM (
 """
 
 
+AXIS_CORRELATIONS_SQL = _CORR_ROWS + """,
+d AS (SELECT
+  CASE WHEN regr_count(utilization_pct, utilization_pct) >= 2 AND regr_sxx(utilization_pct, utilization_pct) > 0 THEN 1.0::DOUBLE END AS uu,
+  CASE WHEN regr_count(borrow_fee_bps, borrow_fee_bps) >= 2 AND regr_sxx(borrow_fee_bps, borrow_fee_bps) > 0 THEN 1.0::DOUBLE END AS ff,
+  CASE WHEN regr_count(days_to_cover_proxy, days_to_cover_proxy) >= 2 AND regr_sxx(days_to_cover_proxy, days_to_cover_proxy) > 0 THEN 1.0::DOUBLE END AS dd
+  FROM b)
+SELECT 'utilization_pct' AS x, 'utilization_pct' AS y, uu AS r FROM d
+UNION ALL SELECT 'utilization_pct', 'borrow_fee_bps', uf FROM p
+UNION ALL SELECT 'utilization_pct', 'days_to_cover_proxy', ud FROM p
+UNION ALL SELECT 'borrow_fee_bps', 'utilization_pct', uf FROM p
+UNION ALL SELECT 'borrow_fee_bps', 'borrow_fee_bps', ff FROM d
+UNION ALL SELECT 'borrow_fee_bps', 'days_to_cover_proxy', fd FROM p
+UNION ALL SELECT 'days_to_cover_proxy', 'utilization_pct', ud FROM p
+UNION ALL SELECT 'days_to_cover_proxy', 'borrow_fee_bps', fd FROM p
+UNION ALL SELECT 'days_to_cover_proxy', 'days_to_cover_proxy', dd FROM d
+"""
+
+
 def axis_firing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of rows firing each axis over the whole table and on the latest date."""
     return quality.axis_firing_rates(read_facts(spark, tables_dir))
@@ -117,6 +135,24 @@ def check_sector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_sector_scores(latest, read_universe(spark, tables_dir))
 
 
+def _check_sector_scores_sql() -> str:
+    from lendscope.plans.sectors import SECTOR_PRESSURE_SQL
+
+    return (
+        "WITH scored AS (" + SECTOR_PRESSURE_SQL + ")\n"
+        + """SELECT 'score_out_of_range' AS "check",
+       count(*) FILTER (WHERE sector_pressure_score IS NULL OR sector_pressure_score < -1e-9
+                        OR sector_pressure_score > 100 + 1e-9) AS violations FROM scored
+UNION ALL
+SELECT 'universe_sector_missing', count(*) FROM (SELECT DISTINCT sector FROM sector_universe WHERE sector IS NOT NULL) u
+WHERE NOT EXISTS (SELECT 1 FROM scored s WHERE s.sector = u.sector)
+"""
+    )
+
+
+CHECK_SECTOR_SCORES_SQL = _check_sector_scores_sql()
+
+
 def check_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short-eligible list size and repeats, never-null flag, flag agrees with the list."""
     return quality.check_eligibility(read_facts(spark, tables_dir), read_eligibility(spark, tables_dir))

@@ -61,6 +61,8 @@ PAIRS = {
     "axis_firing_rates": (checks.axis_firing_rates, checks.AXIS_FIRING_RATES_SQL),
     "htb_diagnostics": (checks.htb_diagnostics, checks.HTB_DIAGNOSTICS_SQL),
     "check_eligibility": (checks.check_eligibility, checks.CHECK_ELIGIBILITY_SQL),
+    "axis_correlations": (checks.axis_correlations, checks.AXIS_CORRELATIONS_SQL),
+    "check_sector_scores": (checks.check_sector_scores, checks.CHECK_SECTOR_SCORES_SQL),
     "daily_lending_run": (daily_run.daily_lending_run, daily_run.DAILY_LENDING_RUN_SQL),
 }
 
