@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import axis_predicates, flag_from_axes, nan_to_null, true_or_false
+from lendscope.operators.serving import distinct_rows
 from lendscope.settings import DEFAULT_SETTINGS, Settings
 
 AXIS_COLUMNS = ("utilization_pct", "borrow_fee_bps", "days_to_cover_proxy")
@@ -98,7 +99,7 @@ def _self_correlation(x: str) -> Column:
 
 def axis_correlations(facts: DataFrame) -> DataFrame:
     """3x3 Pearson matrix of utilization, fee and days to cover, as (x, y, r) rows."""
-    rows = facts.dropDuplicates()
+    rows = distinct_rows(facts, AXIS_COLUMNS)
     aggs = [_self_correlation(col).alias(f"{col}|{col}") for col in AXIS_COLUMNS]
     aggs += [_pearson(x, y).alias(f"{x}|{y}") for x, y in AXIS_PAIRS]
     wide = rows.agg(*aggs)
@@ -118,7 +119,7 @@ def pair_correlations(rows: DataFrame) -> DataFrame:
 
 def check_axis_distinctness(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every pairwise axis correlation must stay below the limit in absolute value."""
-    pairs = pair_correlations(facts.dropDuplicates())
+    pairs = pair_correlations(distinct_rows(facts, AXIS_COLUMNS))
     return pairs.withColumn("ok", true_or_false(F.abs("r") < F.lit(settings.max_axis_correlation)))
 
 
@@ -127,7 +128,7 @@ def axis_firing_rates(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS, d
 
     ``distinct=False`` skips removing repeated rows, for a table whose keys are known unique.
     """
-    rows = facts.dropDuplicates() if distinct else facts
+    rows = distinct_rows(facts, AXIS_COLUMNS) if distinct else facts
     c = F.col
     a, b, x = axis_predicates(c("utilization_pct"), c("borrow_fee_bps"), c("days_to_cover_proxy"), settings)
     latest = c("date") == rows.select(F.max("date")).scalar()
@@ -150,7 +151,7 @@ def htb_diagnostics(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS, dis
 
     ``distinct=False`` skips removing repeated rows, for a table whose keys are known unique.
     """
-    rows = facts.dropDuplicates() if distinct else facts
+    rows = distinct_rows(facts, AXIS_COLUMNS) if distinct else facts
     corr = pair_correlations(rows).select(F.lit("corr").alias("section"), F.col("pair").alias("item"), F.col("r").alias("value"))
     rates = axis_firing_rates(rows, settings, distinct=False).select(
         F.concat(F.lit("firing_"), F.col("scope")).alias("section"), F.col("axis").alias("item"), F.col("rate").alias("value")
@@ -204,7 +205,8 @@ def check_eligibility(
 def first_observation(facts: DataFrame) -> DataFrame:
     """Each symbol's earliest row, whose daily changes must be missing."""
     c = F.col
-    first = facts.dropDuplicates().where(c("date").isNotNull()).groupBy("symbol").agg(
+    rows = distinct_rows(facts, ["daily_available_change_pct", "daily_fee_change_bps"])
+    first = rows.where(c("date").isNotNull()).groupBy("symbol").agg(
         F.min_by(F.struct("date", "daily_available_change_pct", "daily_fee_change_bps"), "date").alias("_f")
     )
     return first.select(
@@ -216,7 +218,7 @@ def first_observation(facts: DataFrame) -> DataFrame:
 def htb_flag_transitions(facts: DataFrame) -> DataFrame:
     """Names that became hard-to-borrow ('flagged') or stopped being so ('cleared')."""
     w = Window.partitionBy("symbol").orderBy("date")
-    rows = facts.dropDuplicates().select("date", "symbol", "hard_to_borrow_flag")
+    rows = distinct_rows(facts, ["hard_to_borrow_flag"])
     with_prev = rows.withColumns(
         {"_prev_flag": F.lag("hard_to_borrow_flag").over(w), "previous_date": F.lag("date").over(w)}
     )

@@ -23,9 +23,20 @@ HTB_LIST_COLUMNS = [
 ]
 
 
-def distinct_rows(facts: DataFrame) -> DataFrame:
-    """Identical repeated rows count once."""
-    return facts.dropDuplicates()
+KEY = ("date", "symbol")
+
+
+def distinct_rows(facts: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Identical repeated rows count once.
+
+    Fact rows equal in (date, symbol) are copies of one another, so when only some
+    columns are needed they are projected (with the key) before de-duplicating:
+    the same rows result, but the shuffle carries a few columns instead of all 23.
+    """
+    if columns is None:
+        return facts.dropDuplicates()
+    keep = list(dict.fromkeys([*KEY, *columns]))
+    return facts.select(*keep).dropDuplicates()
 
 
 def latest_date(facts: DataFrame) -> Column:
@@ -68,9 +79,10 @@ def stock_detail(snap: DataFrame, symbol: str | None = None) -> DataFrame:
 
 def stock_history(facts: DataFrame, symbol: str) -> DataFrame:
     """One symbol's availability, fee, utilization and days to cover by date."""
+    cols = ["available_borrow_qty", "borrow_fee_bps", "utilization_pct", "days_to_cover_proxy"]
     return (
-        distinct_rows(facts.where(F.col("symbol") == F.lit(symbol)))
-        .select("date", "available_borrow_qty", "borrow_fee_bps", "utilization_pct", "days_to_cover_proxy")
+        distinct_rows(facts.where(F.col("symbol") == F.lit(symbol)), cols)
+        .select("date", *cols)
         .orderBy("date")
     )
 
@@ -107,7 +119,8 @@ def htb_monitor(snap: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
 
 def htb_colour(facts: DataFrame, by: tuple[str, ...] = ("date", "sector"), settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Group colour: Red when every row is flagged, else Amber on high means, else Green."""
-    grouped = distinct_rows(facts).groupBy(*by).agg(
+    rows = distinct_rows(facts, [*by, "hard_to_borrow_flag", "utilization_pct", "borrow_fee_bps"])
+    grouped = rows.groupBy(*by).agg(
         F.bool_and(true_or_false(F.col("hard_to_borrow_flag"))).alias("_all_flagged"),
         F.avg("utilization_pct").alias("_u"),
         F.avg("borrow_fee_bps").alias("_f"),
@@ -124,9 +137,9 @@ def market_kpis(facts: DataFrame, row_filter: Column | None = None, by: tuple[st
 
     Grouping by date by default, so balances are never added across days.
     """
-    rows = distinct_rows(facts)
     if row_filter is not None:
-        rows = rows.where(row_filter)
+        facts = facts.where(row_filter)
+    rows = distinct_rows(facts, [*by, "available_borrow_value", "borrow_fee_bps", "utilization_pct"])
     return rows.groupBy(*by).agg(
         F.sum("available_borrow_value").alias("total_available_value"),
         F.avg("borrow_fee_bps").alias("avg_fee_bps"),
@@ -137,7 +150,7 @@ def market_kpis(facts: DataFrame, row_filter: Column | None = None, by: tuple[st
 
 def htb_trend(facts: DataFrame) -> DataFrame:
     """Flagged rows per date; a calm date gives 0."""
-    return distinct_rows(facts).groupBy("date").agg(
+    return distinct_rows(facts, ["hard_to_borrow_flag"]).groupBy("date").agg(
         F.count_if(true_or_false(F.col("hard_to_borrow_flag"))).cast("bigint").alias("n_flagged")
     )
 
@@ -180,7 +193,9 @@ def approx_distinct_flagged_names(facts: DataFrame, rsd: float = 0.01) -> DataFr
 
 def approx_fee_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile fee per (date, sector), exact count of fees."""
-    rows = distinct_rows(facts).where(F.col("sector").isNotNull() & F.col("borrow_fee_bps").isNotNull())
+    rows = distinct_rows(facts, ["sector", "borrow_fee_bps"]).where(
+        F.col("sector").isNotNull() & F.col("borrow_fee_bps").isNotNull()
+    )
     q = F.percentile_approx("borrow_fee_bps", [0.5, 0.9], accuracy)
     return rows.groupBy("date", "sector").agg(q.alias("_q"), F.count("borrow_fee_bps").alias("n_fees")).select(
         "date", "sector",

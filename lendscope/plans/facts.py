@@ -89,7 +89,10 @@ def stock_history(spark: SparkSession, tables_dir: str, symbol: str | None = Non
     if symbol is not None:
         return serving.stock_history(facts, symbol)
     chosen = serving.busiest_symbol(facts)
-    rows = facts.join(chosen, "symbol", "left_semi").dropDuplicates()
+    rows = serving.distinct_rows(
+        facts.join(chosen, "symbol", "left_semi"),
+        ["available_borrow_qty", "borrow_fee_bps", "utilization_pct", "days_to_cover_proxy"],
+    )
     return rows.select(
         "date", "available_borrow_qty", "borrow_fee_bps", "utilization_pct", "days_to_cover_proxy"
     ).orderBy("date")

@@ -60,7 +60,10 @@ SECTOR_PRESSURE_SQL = (
 
 def sector_pressure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sector pressure for every date, each date ranked on its own."""
-    return sectors.sector_pressure(serving.distinct_rows(read_facts(spark, tables_dir)))
+    rows = serving.distinct_rows(
+        read_facts(spark, tables_dir), ["sector", "utilization_pct", "borrow_fee_bps", "hard_to_borrow_flag"]
+    )
+    return sectors.sector_pressure(rows)
 
 
 SECTOR_PRESSURE_HISTORY_SQL = "WITH snap AS (SELECT DISTINCT * FROM borrow_metrics)," + _PRESSURE_BODY
@@ -86,7 +89,8 @@ WHERE rank <= 3
 
 def sector_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw mean utilization and fee per sector and date: the comparable trend."""
-    return sectors.sector_trend(serving.distinct_rows(read_facts(spark, tables_dir)))
+    rows = serving.distinct_rows(read_facts(spark, tables_dir), ["sector", "utilization_pct", "borrow_fee_bps"])
+    return sectors.sector_trend(rows)
 
 
 SECTOR_TREND_SQL = """
@@ -133,8 +137,9 @@ FROM days d
 
 def sector_slice(spark: SparkSession, tables_dir: str, chosen: list[str] | None = None) -> DataFrame:
     """Latest sector scores for chosen sectors (default: the two largest), never rescaled."""
-    facts = serving.distinct_rows(read_facts(spark, tables_dir))
-    return dimensions.sector_slice(_latest_scores(facts), facts, chosen)
+    facts = read_facts(spark, tables_dir)
+    rows = serving.distinct_rows(facts, ["sector"])
+    return dimensions.sector_slice(_latest_scores(facts), rows, chosen)
 
 
 SECTOR_SLICE_SQL = (
