@@ -289,3 +289,58 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
         .agg(F.count_if(c("ingest_seq") > c("_later_min_seq")).cast("bigint").alias("n_late"))
     )
     return bounds.join(late, "date").select("date", "n_rows", "n_late", "max_delay_days")
+
+
+def universe_coverage(facts: DataFrame, universe: DataFrame) -> DataFrame:
+    """Symbols where the fact table and the sector universe disagree.
+
+    ``status`` is 'not_in_universe' (traded, listed under no sector),
+    'never_traded' (listed, no fact row) or 'several_sectors' (listed under more
+    than one sector). Both sides are aggregated to one row per symbol before a
+    full join on symbol, so nothing is multiplied.
+    """
+    c = F.col
+    traded = facts.where(c("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_fact_rows"))
+    listed = (
+        universe.select(F.explode("symbols").alias("symbol"), "sector")
+        .where(c("symbol").isNotNull())
+        .groupBy("symbol")
+        .agg(F.count_distinct("sector").alias("n_sectors"))
+    )
+    joined = traded.join(listed, "symbol", "full")
+    status = (
+        F.when(c("n_sectors").isNull(), F.lit("not_in_universe"))
+        .when(c("n_fact_rows").isNull(), F.lit("never_traded"))
+        .when(c("n_sectors") > 1, F.lit("several_sectors"))
+    )
+    return joined.select(
+        "symbol", status.alias("status"),
+        F.coalesce(c("n_fact_rows"), F.lit(0)).cast("bigint").alias("n_fact_rows"),
+        F.coalesce(c("n_sectors"), F.lit(0)).cast("bigint").alias("n_sectors"),
+    ).where(c("status").isNotNull())
+
+
+def eligibility_changes(eligibility: DataFrame) -> DataFrame:
+    """Symbols added to or dropped from the short-eligible list between consecutive lists.
+
+    Lists are ordered by their earliest ``valid_from``; each list is compared with
+    the one before it. The list of lists is one row per list name (a handful per
+    year), and members are compared with a full join on (list pair, symbol).
+    """
+    c = F.col
+    lists = eligibility.groupBy("list_name").agg(F.min("valid_from").alias("_start"))
+    order = Window.orderBy("_start", "list_name")
+    pairs = lists.withColumn("previous_list", F.lag("list_name").over(order)).where(c("previous_list").isNotNull())
+    members = eligibility.select("list_name", "symbol").where(c("symbol").isNotNull()).distinct()
+    current = members.join(pairs.select("list_name", "previous_list"), "list_name").select(
+        "list_name", "previous_list", "symbol", F.lit(True).alias("_now")
+    )
+    before = members.join(
+        pairs.select(c("list_name").alias("_next"), c("previous_list").alias("_prev")),
+        members["list_name"] == c("_prev"),
+    ).select(c("_next").alias("list_name"), c("_prev").alias("previous_list"), "symbol", F.lit(True).alias("_then"))
+    compared = current.join(before, ["list_name", "previous_list", "symbol"], "full")
+    change = F.when(c("_then").isNull(), F.lit("added")).when(c("_now").isNull(), F.lit("dropped"))
+    return compared.select("list_name", "previous_list", "symbol", change.alias("change")).where(
+        c("change").isNotNull()
+    )

@@ -281,3 +281,31 @@ def leaderboards(snap: DataFrame, k: int = 5) -> DataFrame:
     return stacked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "metric", "rank", "symbol", "value"
     )
+
+
+def fee_outliers(facts: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+    """Names whose borrow fee sits far from their sector's fees that day (robust z-score).
+
+    ``robust_z = (fee - median) / (1.4826 * MAD)`` per (date, sector), where the
+    median and the median absolute deviation come from ``percentile_approx`` (a
+    bounded sketch with partial aggregation, so a very large sector never lands in
+    one task). Rows with ``|robust_z| >= threshold`` are returned; a sector whose
+    MAD is 0 has no outliers.
+    """
+    c = F.col
+    rows = distinct_rows(facts, ["sector", "borrow_fee_bps"]).where(
+        c("sector").isNotNull() & c("borrow_fee_bps").isNotNull()
+    )
+    medians = rows.groupBy("date", "sector").agg(
+        F.percentile_approx("borrow_fee_bps", 0.5, accuracy).alias("sector_median_fee")
+    )
+    deviations = rows.join(medians, ["date", "sector"]).withColumn(
+        "_dev", F.abs(c("borrow_fee_bps") - c("sector_median_fee"))
+    )
+    spread = deviations.groupBy("date", "sector").agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
+    scored = deviations.join(spread, ["date", "sector"]).withColumn(
+        "robust_z", F.try_divide(c("borrow_fee_bps") - c("sector_median_fee"), F.lit(1.4826) * c("_mad"))
+    )
+    return scored.where(F.abs(c("robust_z")) >= F.lit(threshold)).select(
+        "date", "symbol", "sector", "borrow_fee_bps", "sector_median_fee", "robust_z"
+    )

@@ -166,3 +166,39 @@ UNION ALL SELECT 'null_flag', (SELECT count(*) FROM borrow_metrics WHERE short_e
 UNION ALL SELECT 'flag_mismatch', (SELECT count(*) FROM borrow_metrics b
   WHERE short_eligible IS DISTINCT FROM EXISTS (SELECT 1 FROM l WHERE l.symbol = b.symbol))
 """
+
+
+def universe_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols traded but in no sector list, listed but never traded, or listed twice."""
+    return quality.universe_coverage(read_facts(spark, tables_dir), read_universe(spark, tables_dir))
+
+
+UNIVERSE_COVERAGE_SQL = """
+WITH traded AS (SELECT symbol, count(*) AS n_fact_rows FROM borrow_metrics WHERE symbol IS NOT NULL GROUP BY symbol),
+listed AS (SELECT symbol, count(DISTINCT sector) AS n_sectors
+           FROM (SELECT unnest(symbols) AS symbol, sector FROM sector_universe) WHERE symbol IS NOT NULL GROUP BY symbol),
+j AS (SELECT coalesce(t.symbol, l.symbol) AS symbol, t.n_fact_rows, l.n_sectors FROM traded t FULL JOIN listed l ON t.symbol = l.symbol)
+SELECT symbol,
+  CASE WHEN n_sectors IS NULL THEN 'not_in_universe' WHEN n_fact_rows IS NULL THEN 'never_traded'
+       WHEN n_sectors > 1 THEN 'several_sectors' END AS status,
+  coalesce(n_fact_rows, 0) AS n_fact_rows, coalesce(n_sectors, 0) AS n_sectors
+FROM j WHERE n_sectors IS NULL OR n_fact_rows IS NULL OR n_sectors > 1
+"""
+
+
+def eligibility_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols added to or dropped from the short-eligible list from one list period to the next."""
+    return quality.eligibility_changes(read_eligibility(spark, tables_dir))
+
+
+ELIGIBILITY_CHANGES_SQL = """
+WITH lists AS (SELECT list_name, min(valid_from) AS s FROM eligibility_list GROUP BY list_name),
+pairs AS (SELECT list_name, lag(list_name) OVER (ORDER BY s, list_name) AS previous_list FROM lists),
+m AS (SELECT DISTINCT list_name, symbol FROM eligibility_list WHERE symbol IS NOT NULL)
+SELECT p.list_name, p.previous_list, n.symbol, 'added' AS change FROM pairs p JOIN m n ON n.list_name = p.list_name
+WHERE p.previous_list IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM m o WHERE o.list_name = p.previous_list AND o.symbol = n.symbol)
+UNION ALL
+SELECT p.list_name, p.previous_list, o.symbol, 'dropped' FROM pairs p JOIN m o ON o.list_name = p.previous_list
+WHERE p.previous_list IS NOT NULL AND NOT EXISTS (SELECT 1 FROM m n WHERE n.list_name = p.list_name AND n.symbol = o.symbol)
+"""

@@ -503,3 +503,8 @@ SELECT date, symbol, sector,
   data_quality_note
 FROM c
 """
+
+
+def fee_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, names whose fee is far outside their sector's fees (robust z-score of 3.5 or more)."""
+    return serving.fee_outliers(read_facts(spark, tables_dir))

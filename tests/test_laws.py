@@ -97,3 +97,31 @@ def test_business_day_gaps_against_brute_force_grid(spark, data_dir):
 def test_panel_columns_survive_cleaning(spark, data_dir):
     out = cleaning.clean_feed(read_feed(spark, os.path.join(data_dir, "sf0.001")))
     assert out.columns == PANEL_COLUMNS
+
+
+def test_fee_outliers_against_brute_force(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    got = {(r["date"], r["symbol"]): r for r in facts.fee_outliers(spark, tables).collect()}
+    rows = read_facts(spark, tables).select("date", "symbol", "sector", "borrow_fee_bps").dropDuplicates().collect()
+    groups: dict = {}
+    for r in rows:
+        if r["sector"] is not None and r["borrow_fee_bps"] is not None:
+            groups.setdefault((r["date"], r["sector"]), []).append(r)
+
+    def lower_median(values):
+        values = sorted(values)
+        return values[math.ceil(0.5 * len(values)) - 1]
+
+    expected = {}
+    for members in groups.values():
+        med = lower_median([m["borrow_fee_bps"] for m in members])
+        mad = lower_median([abs(m["borrow_fee_bps"] - med) for m in members])
+        if mad == 0:
+            continue
+        for m in members:
+            z = (m["borrow_fee_bps"] - med) / (1.4826 * mad)
+            if abs(z) >= 3.5:
+                expected[(m["date"], m["symbol"])] = z
+    assert set(got) == set(expected)
+    for key, z in expected.items():
+        assert math.isclose(got[key]["robust_z"], z, rel_tol=1e-12)

@@ -64,6 +64,8 @@ PAIRS = {
     "axis_correlations": (checks.axis_correlations, checks.AXIS_CORRELATIONS_SQL),
     "check_sector_scores": (checks.check_sector_scores, checks.CHECK_SECTOR_SCORES_SQL),
     "daily_lending_run": (daily_run.daily_lending_run, daily_run.DAILY_LENDING_RUN_SQL),
+    "universe_coverage": (checks.universe_coverage, checks.UNIVERSE_COVERAGE_SQL),
+    "eligibility_changes": (checks.eligibility_changes, checks.ELIGIBILITY_CHANGES_SQL),
 }
 
 
