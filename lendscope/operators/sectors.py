@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from lendscope.functions import minmax_scaled
 from lendscope.settings import DEFAULT_SETTINGS, Settings
 
+# Fact columns the sector scores read.
+SCORE_INPUTS = ("sector", "utilization_pct", "borrow_fee_bps", "hard_to_borrow_flag")
+
 PRESSURE_COLUMNS = [
     "sector", "avg_utilization", "avg_fee_bps", "htb_ratio",
     "n_util", "n_fee", "n_htb", "sector_pressure_score", "date",

@@ -44,10 +44,32 @@ def latest_date(facts: DataFrame) -> Column:
     return facts.select(F.max("date")).scalar()
 
 
-def snapshot(facts: DataFrame, on_date: dt.date | str | None = None) -> DataFrame:
-    """Rows of exactly one date (default: the latest), repeats removed; no fallback."""
+def snapshot(
+    facts: DataFrame, on_date: dt.date | str | None = None, columns: list[str] | tuple[str, ...] | None = None
+) -> DataFrame:
+    """Rows of exactly one date (default: the latest), repeats removed; no fallback.
+
+    With ``columns``, only those (and the key) are read and kept.
+    """
     target = latest_date(facts) if on_date is None else F.lit(on_date).cast("date")
-    return distinct_rows(facts.where(F.col("date") == target))
+    return distinct_rows(facts.where(F.col("date") == target), columns)
+
+
+MONITOR_COLUMNS = (
+    "symbol", "sector", "utilization_pct", "borrow_fee_bps", "hard_to_borrow_flag", "short_eligible",
+)
+DETAIL_COLUMNS = (
+    "symbol", "utilization_pct", "borrow_fee_bps", "days_to_cover_proxy", "collateral_requirement_pct",
+    "hard_to_borrow_flag", "short_eligible", "hard_to_borrow_reason",
+)
+OVERVIEW_COLUMNS = (
+    "symbol", "sector", "utilization_pct", "borrow_fee_bps", "days_to_cover_proxy", "hard_to_borrow_flag",
+    "short_eligible",
+)
+MOVER_COLUMNS = (
+    "sector", "hard_to_borrow_flag", "utilization_pct", "hard_to_borrow_reason", "daily_fee_change_bps",
+    "daily_available_change_pct", "days_to_cover_proxy", "borrow_fee_bps",
+)
 
 
 def hard_to_borrow_list(snap: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ SELECT section, item, value, (SELECT max(date) FROM b) AS latest_date FROM (
 
 def check_sector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest sector scores lie in 0..100 and cover every universe sector."""
-    latest = sectors.sector_pressure(serving.snapshot(read_facts(spark, tables_dir)))
+    latest = sectors.sector_pressure(serving.snapshot(read_facts(spark, tables_dir), columns=sectors.SCORE_INPUTS))
     return quality.check_sector_scores(latest, read_universe(spark, tables_dir))
 
 

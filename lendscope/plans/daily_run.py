@@ -118,7 +118,7 @@ def run_daily(
 
     published = spark.table(table).select(*FACT_COLUMNS)
     latest = fact_obs.get["max_date"]
-    snap = serving.snapshot(published, latest)
+    snap = serving.snapshot(published, latest, columns=serving.MOVER_COLUMNS)
     sectors.sector_pressure(snap, settings).write.mode("overwrite").parquet(f"{root}/sector_pressure")
     scores = spark.read.schema(SECTOR_PRESSURE_SCHEMA).parquet(f"{root}/sector_pressure")
     memo_rows = memo_ops.render_memo(memo_ops.memo_facts(snap, scores, settings), settings)
@@ -220,7 +220,7 @@ def reconcile_scores(direct: DataFrame, via_view: DataFrame, tolerance: float =
 def reconcile_sector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct sector pressure against the published view: keys, scores and ranks agree."""
     _serve_input(spark, tables_dir)
-    direct = sectors.sector_pressure(serving.snapshot(read_facts(spark, tables_dir)))
+    direct = sectors.sector_pressure(serving.snapshot(read_facts(spark, tables_dir), columns=sectors.SCORE_INPUTS))
     return reconcile_scores(direct, spark.table("v_sector_pressure"))
 
 
@@ -229,5 +229,5 @@ def export_outputs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = read_facts(spark, tables_dir)
     folder = job_folder(spark, "export_outputs_csv")
     write_csv(facts.orderBy("symbol", "date"), f"{folder}/borrow_metrics")
-    write_csv(sectors.sector_pressure(serving.snapshot(facts)), f"{folder}/sector_pressure")
+    write_csv(sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS)), f"{folder}/sector_pressure")
     return read_csv(spark, f"{folder}/borrow_metrics", FACT_SCHEMA)

@@ -44,7 +44,8 @@ SELECT DISTINCT * FROM borrow_metrics WHERE date = DATE '2026-03-31'
 
 def hard_to_borrow_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged names on the latest snapshot, tightest supply first."""
-    return serving.hard_to_borrow_list(serving.snapshot(read_facts(spark, tables_dir)))
+    snap = serving.snapshot(read_facts(spark, tables_dir), columns=[*serving.HTB_LIST_COLUMNS, "hard_to_borrow_flag"])
+    return serving.hard_to_borrow_list(snap)
 
 
 HARD_TO_BORROW_LIST_SQL = """
@@ -59,7 +60,7 @@ ORDER BY utilization_pct DESC NULLS LAST, symbol
 
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard overview: every latest-snapshot name with its headline figures."""
-    return serving.market_overview(serving.snapshot(read_facts(spark, tables_dir)))
+    return serving.market_overview(serving.snapshot(read_facts(spark, tables_dir), columns=serving.OVERVIEW_COLUMNS))
 
 
 MARKET_OVERVIEW_SQL = """
@@ -71,7 +72,7 @@ FROM borrow_metrics WHERE date = (SELECT max(date) FROM borrow_metrics)
 
 def stock_detail(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
     """Detail card of one symbol on the latest snapshot (default: its smallest symbol)."""
-    return serving.stock_detail(serving.snapshot(read_facts(spark, tables_dir)), symbol)
+    return serving.stock_detail(serving.snapshot(read_facts(spark, tables_dir), columns=serving.DETAIL_COLUMNS), symbol)
 
 
 STOCK_DETAIL_SQL = """
@@ -110,7 +111,7 @@ ORDER BY date
 
 def htb_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-snapshot names with a red/amber/green colour and an actionable marker."""
-    return serving.htb_monitor(serving.snapshot(read_facts(spark, tables_dir)))
+    return serving.htb_monitor(serving.snapshot(read_facts(spark, tables_dir), columns=serving.MONITOR_COLUMNS))
 
 
 HTB_MONITOR_SQL = """
@@ -187,7 +188,8 @@ def approx_fee_quantiles_by_sector(spark: SparkSession, tables_dir: str) -> Data
 
 def snapshot_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged and sharply declining names on the latest date."""
-    return serving.snapshot_alert_counts(serving.snapshot(read_facts(spark, tables_dir)))
+    snap = serving.snapshot(read_facts(spark, tables_dir), columns=["hard_to_borrow_flag", "daily_available_change_pct"])
+    return serving.snapshot_alert_counts(snap)
 
 
 SNAPSHOT_ALERT_COUNTS_SQL = """
@@ -200,7 +202,7 @@ GROUP BY date
 
 def largest_fee_increase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-snapshot name with the greatest day-over-day fee change."""
-    return serving.largest_fee_increase(serving.snapshot(read_facts(spark, tables_dir)))
+    return serving.largest_fee_increase(serving.snapshot(read_facts(spark, tables_dir), columns=serving.MOVER_COLUMNS))
 
 
 LARGEST_FEE_INCREASE_SQL = """
@@ -212,7 +214,9 @@ ORDER BY daily_fee_change_bps DESC NULLS LAST, symbol LIMIT 1
 
 def largest_availability_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-snapshot name with the lowest day-over-day availability change."""
-    return serving.largest_availability_decline(serving.snapshot(read_facts(spark, tables_dir)))
+    return serving.largest_availability_decline(
+        serving.snapshot(read_facts(spark, tables_dir), columns=serving.MOVER_COLUMNS)
+    )
 
 
 LARGEST_AVAILABILITY_DECLINE_SQL = """
@@ -224,7 +228,7 @@ ORDER BY daily_available_change_pct ASC NULLS LAST, symbol LIMIT 1
 
 def top_htb_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged name with the highest utilization, or 'none flagged today'."""
-    return serving.top_htb_name(serving.snapshot(read_facts(spark, tables_dir)))
+    return serving.top_htb_name(serving.snapshot(read_facts(spark, tables_dir), columns=serving.MOVER_COLUMNS))
 
 
 TOP_HTB_NAME_SQL = """
@@ -241,7 +245,7 @@ WHERE s.n > 0
 
 def leaderboards(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top-k latest-snapshot names by utilization, fee rise, availability fall, days to cover."""
-    return serving.leaderboards(serving.snapshot(read_facts(spark, tables_dir)), k)
+    return serving.leaderboards(serving.snapshot(read_facts(spark, tables_dir), columns=serving.MOVER_COLUMNS), k)
 
 
 LEADERBOARDS_SQL = """
@@ -259,7 +263,7 @@ SELECT metric, CAST(rank AS INTEGER) AS rank, symbol, value FROM (
 
 def memo_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The desk memo's figures from the latest snapshot."""
-    snap = serving.snapshot(read_facts(spark, tables_dir))
+    snap = serving.snapshot(read_facts(spark, tables_dir), columns=serving.MOVER_COLUMNS)
     return memo_ops.memo_facts(snap, sectors.sector_pressure(snap))
 
 
@@ -299,7 +303,7 @@ def desk_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lendscope.plans.daily_run import write_memo
     from lendscope.session import job_folder
 
-    snap = serving.snapshot(read_facts(spark, tables_dir))
+    snap = serving.snapshot(read_facts(spark, tables_dir), columns=serving.MOVER_COLUMNS)
     memo = memo_ops.render_memo(memo_ops.memo_facts(snap, sectors.sector_pressure(snap)))
     folder = job_folder(spark, "desk_memo")
     write_memo(memo, folder)

@@ -9,13 +9,16 @@ from lendscope.operators import dimensions, sectors, serving
 from lendscope.sources.tables import read_facts, read_universe
 
 
+SCORE_INPUTS = sectors.SCORE_INPUTS
+
+
 def _latest_scores(facts: DataFrame) -> DataFrame:
-    return sectors.sector_pressure(serving.snapshot(facts))
+    return sectors.sector_pressure(serving.snapshot(facts, columns=SCORE_INPUTS))
 
 
 def sector_pressure_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sector on the latest snapshot: mean utilization, mean fee, flagged share."""
-    return sectors.sector_inputs(serving.snapshot(read_facts(spark, tables_dir))).drop("date")
+    return sectors.sector_inputs(serving.snapshot(read_facts(spark, tables_dir), columns=SCORE_INPUTS)).drop("date")
 
 
 SECTOR_PRESSURE_INPUTS_SQL = """
