@@ -91,6 +91,18 @@ def relabel_repaired(df: DataFrame) -> DataFrame:
     )
 
 
+def clean_first_rows(first_rows: DataFrame) -> DataFrame:
+    """Cleaning for rows already unique per (symbol, date): fill, drop, repair, relabel."""
+    return (
+        first_rows.select(*PANEL_COLUMNS)
+        .transform(coerce_types)
+        .transform(fill_fee_gaps)
+        .transform(repair_quantities)
+        .transform(relabel_repaired)
+        .select(*PANEL_COLUMNS)
+    )
+
+
 def clean_feed(feed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw feed -> clean daily panel: dedup, fill, drop unfillable, repair, relabel.
 
@@ -98,11 +110,4 @@ def clean_feed(feed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFr
     output changes nothing.
     """
     panel = feed.select(*PANEL_COLUMNS)
-    return (
-        panel.transform(coerce_types)
-        .transform(dedup_keep_first)
-        .transform(fill_fee_gaps)
-        .transform(repair_quantities)
-        .transform(relabel_repaired)
-        .select(*PANEL_COLUMNS)
-    )
+    return clean_first_rows(panel.transform(coerce_types).transform(dedup_keep_first))
