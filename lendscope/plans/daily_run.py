@@ -93,13 +93,14 @@ def run_daily(
 ) -> DailyRun:
     """Feed -> clean panel -> fact table -> sector pressure, memo, views and diagnostics.
 
-    A rerun on the same input replaces every output. Row counts per stage are
-    observed on the rows as they are written, not recounted afterwards.
+    A rerun on the same input replaces every output. The clean and metrics counts
+    are observed in the stages that write those rows (applied once per task even
+    when tasks are retried); the raw count is a count of the immutable input.
     """
-    raw_obs, clean_obs, fact_obs = Observation("raw"), Observation("clean"), Observation("metrics")
+    clean_obs, fact_obs = Observation("clean"), Observation("metrics")
     rows = F.count(F.lit(1)).alias("rows")
 
-    panel = clean_feed(feed.observe(raw_obs, rows), settings).observe(clean_obs, rows)
+    panel = clean_feed(feed, settings).observe(clean_obs, rows)
     panel.write.mode("overwrite").parquet(f"{root}/clean_panel")
     stored_panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{root}/clean_panel")
     # The fact table has exactly the panel's keys and rows, so its key checks run on the
@@ -127,7 +128,7 @@ def run_daily(
         f"{root}/diagnostics"
     )
 
-    counts = [(stage, int(obs.get["rows"])) for stage, obs in (("raw", raw_obs), ("clean", clean_obs), ("metrics", fact_obs))]
+    counts = [("raw", feed.count()), ("clean", int(clean_obs.get["rows"])), ("metrics", int(fact_obs.get["rows"]))]
     spark.createDataFrame(counts, "stage string, rows bigint").write.mode("overwrite").parquet(f"{root}/stage_row_counts")
 
     return DailyRun(
