@@ -42,7 +42,7 @@ class PublishRejected(RuntimeError):
 
 
 def key_violations(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> dict[str, int]:
-    """The six key checks as a small dict (one aggregation; six rows reach the driver)."""
+    """The six key checks as a small dict (one aggregation; six rows reach the Spark driver)."""
     return {r["check"]: int(r["violations"]) for r in quality.check_keys(facts, settings).collect()}
 
 
