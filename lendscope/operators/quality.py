@@ -241,25 +241,42 @@ def quality_note_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
 def restatement_conflicts(feed: DataFrame) -> DataFrame:
     """Keys delivered more than once and how many later versions disagree with the first.
 
-    One shuffle on ``(symbol, date)``: restatements of a hot symbol spread over its
-    dates, and each key's versions are compared with the first in a window.
+    Two grouped aggregations, both reduced map-side, so even a key restated a
+    huge number of times never gathers its rows in one task:
+
+    1. per (key, compared values): rows, lowest and highest sequence, fee range;
+    2. per key: total rows, the group of the first-arrived row (lowest sequence),
+       and ``n_differing = rows - rows equal to the first``.
+
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN, as required.
+    The largest fee gap to the first row is ``max(max_fee - first_fee, first_fee -
+    min_fee)`` over fees that are neither NULL nor NaN.
     """
     c = F.col
-    w = Window.partitionBy("symbol", "date").orderBy("ingest_seq")
     compared = ["available_borrow_qty", "total_lendable_qty", "borrowed_qty", "borrow_fee_bps", "lending_rate_pct"]
-    firsts = {f"_first_{x}": F.first(x).over(w) for x in compared}
-    rows = feed.withColumns(firsts).withColumn("_rank", F.row_number().over(w))
-    differs = F.lit(False)
-    for x in compared:
-        differs = differs | ~c(x).eqNullSafe(c(f"_first_{x}"))
-    fee_gap = F.abs(nan_to_null("borrow_fee_bps") - nan_to_null("_first_borrow_fee_bps"))
-    return rows.groupBy("symbol", "date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if((c("_rank") > 1) & differs).cast("bigint").alias("n_differing"),
-        F.min("ingest_seq").alias("first_seq"),
-        F.max("ingest_seq").alias("last_seq"),
-        F.max(fee_gap).alias("max_fee_gap_bps"),
-    ).where(c("n_rows") > 1)
+    fee = nan_to_null("borrow_fee_bps")
+    versions = feed.groupBy("symbol", "date", *compared).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("ingest_seq").alias("_min_seq"),
+        F.max("ingest_seq").alias("_max_seq"),
+        F.min(fee).alias("_min_fee"),
+        F.max(fee).alias("_max_fee"),
+    )
+    first = F.struct(c("_rows").alias("rows"), nan_to_null("borrow_fee_bps").alias("fee"))
+    per_key = versions.groupBy("symbol", "date").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.min_by(first, "_min_seq").alias("_first"),
+        F.min("_min_seq").alias("first_seq"),
+        F.max("_max_seq").alias("last_seq"),
+        F.min("_min_fee").alias("_lo"),
+        F.max("_max_fee").alias("_hi"),
+    )
+    first_fee = c("_first.fee")
+    gap = F.greatest(c("_hi") - first_fee, first_fee - c("_lo"))
+    return per_key.where(c("n_rows") > 1).select(
+        "symbol", "date", "n_rows", (c("n_rows") - c("_first.rows")).cast("bigint").alias("n_differing"),
+        "first_seq", "last_seq", gap.alias("max_fee_gap_bps"),
+    )
 
 
 def utc_date(ts: Column) -> Column:
