@@ -120,3 +120,36 @@ def minmax_scaled(x: str, partition_by: list[str], eps: float) -> Column:
         .otherwise((F.col(x) - lo) / span)
         .cast("double")
     )
+
+
+# Per-row lending metrics. Each is defined once here and used by every job.
+
+
+def utilization(borrowed: Column | str = "borrowed_qty", total: Column | str = "total_lendable_qty") -> Column:
+    """100 x borrowed / lendable pool, multiplying first; NULL for an empty pool."""
+    return safe_div(F.lit(100.0) * _col(borrowed), _col(total))
+
+
+def position_value(quantity: Column | str, price: Column | str = "close_price") -> Column:
+    """Shares times close price (available or borrowed value)."""
+    return _col(quantity).cast("double") * _col(price)
+
+
+def days_to_cover(borrowed_value: Column | str = "borrowed_value", traded_value: Column | str = "avg_daily_value") -> Column:
+    """Borrowed value over average daily traded value; NULL when nothing trades."""
+    return safe_div(borrowed_value, traded_value)
+
+
+def rate_in_bps(rate_pct: Column | str = "lending_rate_pct") -> Column:
+    """A rate in percent expressed in basis points."""
+    return _col(rate_pct) * F.lit(100.0)
+
+
+def intermediary_spread(fee_bps: Column | str = "borrow_fee_bps", rate_bps: Column | str = "lending_rate_bps") -> Column:
+    """Borrow fee minus the rate paid to the lender, in basis points."""
+    return _col(fee_bps) - _col(rate_bps)
+
+
+def percent_change(current: Column | str, previous: Column) -> Column:
+    """100 x (current / previous - 1); NULL without a previous value or after a zero."""
+    return F.lit(100.0) * (safe_div(current, previous) - F.lit(1.0))
