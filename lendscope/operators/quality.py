@@ -207,11 +207,13 @@ def first_observation(facts: DataFrame) -> DataFrame:
     c = F.col
     rows = distinct_rows(facts, ["daily_available_change_pct", "daily_fee_change_bps"])
     first = rows.where(c("date").isNotNull()).groupBy("symbol").agg(
-        F.min_by(F.struct("date", "daily_available_change_pct", "daily_fee_change_bps"), "date").alias("_f")
+        F.min("date").alias("date"),
+        F.min_by("daily_available_change_pct", "date").alias("daily_available_change_pct"),
+        F.min_by("daily_fee_change_bps", "date").alias("daily_fee_change_bps"),
     )
     return first.select(
-        "symbol", "_f.date", "_f.daily_available_change_pct", "_f.daily_fee_change_bps",
-        (c("_f.daily_available_change_pct").isNull() & c("_f.daily_fee_change_bps").isNull()).alias("first_changes_missing"),
+        "symbol", "date", "daily_available_change_pct", "daily_fee_change_bps",
+        (c("daily_available_change_pct").isNull() & c("daily_fee_change_bps").isNull()).alias("first_changes_missing"),
     )
 
 
@@ -262,19 +264,20 @@ def restatement_conflicts(feed: DataFrame) -> DataFrame:
         F.min(fee).alias("_min_fee"),
         F.max(fee).alias("_max_fee"),
     )
-    first = F.struct(c("_rows").alias("rows"), nan_to_null("borrow_fee_bps").alias("fee"))
+    # min_by over fixed-width values keeps this a hash aggregation (a struct would force a sort).
     per_key = versions.groupBy("symbol", "date").agg(
         F.sum("_rows").alias("n_rows"),
-        F.min_by(first, "_min_seq").alias("_first"),
+        F.min_by("_rows", "_min_seq").alias("_first_rows"),
+        F.min_by(nan_to_null("borrow_fee_bps"), "_min_seq").alias("_first_fee"),
         F.min("_min_seq").alias("first_seq"),
         F.max("_max_seq").alias("last_seq"),
         F.min("_min_fee").alias("_lo"),
         F.max("_max_fee").alias("_hi"),
     )
-    first_fee = c("_first.fee")
+    first_fee = c("_first_fee")
     gap = F.greatest(c("_hi") - first_fee, first_fee - c("_lo"))
     return per_key.where(c("n_rows") > 1).select(
-        "symbol", "date", "n_rows", (c("n_rows") - c("_first.rows")).cast("bigint").alias("n_differing"),
+        "symbol", "date", "n_rows", (c("n_rows") - c("_first_rows")).cast("bigint").alias("n_differing"),
         "first_seq", "last_seq", gap.alias("max_fee_gap_bps"),
     )
 
