@@ -61,9 +61,18 @@ def sector_pressure(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     return sector_pressure_scores(sector_inputs(facts), settings)
 
 
+def score_order() -> list:
+    """Highest score first, ties by sector ascending.
+
+    Scores are compared rounded to 9 decimals, so sectors whose scores differ only
+    by floating-point noise (a different summation order) count as tied.
+    """
+    return [F.round("sector_pressure_score", 9).desc_nulls_last(), F.col("sector").asc()]
+
+
 def rank_sectors(scores: DataFrame) -> DataFrame:
-    """Add ``rank`` within each date: highest score first, ties by sector ascending."""
-    w = Window.partitionBy("date").orderBy(F.col("sector_pressure_score").desc_nulls_last(), F.col("sector").asc())
+    """Add ``rank`` within each date in ``score_order``."""
+    w = Window.partitionBy("date").orderBy(*score_order())
     return scores.withColumn("rank", F.row_number().over(w))
 
 

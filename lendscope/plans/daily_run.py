@@ -200,7 +200,7 @@ def reconcile_scores(direct: DataFrame, via_view: DataFrame, tolerance: float =
     from pyspark.sql import Window
 
     def ranked(df: DataFrame, suffix: str) -> DataFrame:
-        w = Window.orderBy(F.col("sector_pressure_score").desc(), F.col("sector").asc())
+        w = Window.orderBy(*sectors.score_order())
         return df.select(
             "sector", F.col("sector_pressure_score").alias(f"score_{suffix}"), F.row_number().over(w).alias(f"rank_{suffix}")
         )

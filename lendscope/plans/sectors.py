@@ -52,7 +52,7 @@ FROM norm
 def sector_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sectors ranked by borrow pressure on the latest date, highest first."""
     scores = _latest_scores(read_facts(spark, tables_dir))
-    return scores.orderBy(F.col("sector_pressure_score").desc(), F.col("sector").asc())
+    return scores.orderBy(*sectors.score_order())
 
 
 SECTOR_PRESSURE_SQL = (

@@ -55,7 +55,7 @@ WITH norm AS (
 SELECT sector, avg_utilization, avg_fee_bps, htb_ratio,
        CAST(100 AS DOUBLE) * ({w_util} * n_util + {w_fee} * n_fee + {w_htb} * n_htb) AS sector_pressure_score
 FROM norm
-ORDER BY sector_pressure_score DESC, sector""",
+ORDER BY ROUND(sector_pressure_score, 9) DESC, sector""",
         "v_hard_to_borrow": f"""
 CREATE OR REPLACE {kind} v_hard_to_borrow AS
 SELECT date, symbol, sector, available_borrow_qty, borrow_fee_bps, utilization_pct, days_to_cover_proxy,
