@@ -2,12 +2,14 @@
 
 Shape of the run, with a lineage cut after every stage that is written:
 
-    feed --clean--> clean panel (written) --metrics--> fact table (staged, key-checked, published)
-    published table --> sector pressure, memo, views, diagnostics (written)
-
-Cleaning shuffles on (symbol, date) then symbol; metrics shuffle the clean panel
-on symbol once. Everything after publication reads the stored table, where the
-latest snapshot is a single date partition.
+    feed --clean--> clean panel (bucketed by symbol, key-checked) --metrics--> fact table
+    published fact table --> sector pressure, memo, views, diagnostics (written)
+
+Cleaning shuffles on (symbol, date) then symbol. The clean panel is stored
+bucketed by symbol, so the key check and the metrics read it without another
+shuffle of the panel; only the range exchange for the date-partitioned write
+moves the fact rows. Everything after publication reads the stored table, where
+the latest snapshot is a single date partition.
 """
 
 from __future__ import annotations
@@ -100,9 +102,17 @@ def run_daily(
     clean_obs, fact_obs = Observation("clean"), Observation("metrics")
     rows = F.count(F.lit(1)).alias("rows")
 
+    # The clean panel leaves cleaning hash-partitioned by symbol; storing it bucketed by
+    # symbol (one file per bucket) lets the key check and the metrics read it without
+    # shuffling the panel again.
     panel = clean_feed(feed, settings).observe(clean_obs, rows)
-    panel.write.mode("overwrite").parquet(f"{root}/clean_panel")
-    stored_panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{root}/clean_panel")
+    panel_table = f"{table}_clean_panel"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        panel.write.mode("overwrite").bucketBy(buckets, "symbol").sortBy("symbol", "date")
+        .option("path", f"{root}/clean_panel").saveAsTable(panel_table)
+    )
+    stored_panel = spark.table(panel_table).select(*PANEL_SCHEMA.fieldNames())
     # The fact table has exactly the panel's keys and rows, so its key checks run on the
     # stored panel, before any fact row is written.
     violations = key_violations(stored_panel, settings)
