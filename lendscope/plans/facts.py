@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendscope.operators import memo as memo_ops
 from lendscope.operators import quality, sectors, serving

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lendscope.operators import cleaning, faults, serving
+from lendscope.operators import cleaning, serving
 from lendscope.plans import facts, feed
 from lendscope.sources.schemas import FACT_BASE_COLUMNS, PANEL_COLUMNS
 from lendscope.sources.tables import read_facts, read_feed
