@@ -179,7 +179,7 @@ def htb_trend(facts: DataFrame) -> DataFrame:
 
 def _per_name_day(facts: DataFrame, settings: Settings) -> DataFrame:
     """One row per (date, symbol) holding whether it was flagged / declining that day."""
-    return facts.where(F.col("symbol").isNotNull()).groupBy("date", "symbol").agg(
+    return facts.groupBy("date", "symbol").agg(
         F.bool_or(true_or_false(F.col("hard_to_borrow_flag"))).alias("_flagged"),
         F.bool_or(true_or_false(F.col("daily_available_change_pct") <= F.lit(settings.avail_drop_pct))).alias(
             "_declining"
@@ -191,17 +191,13 @@ def distinct_name_counts(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS
     """Distinct names flagged and distinct names declining sharply, per date.
 
     Two grouped aggregations instead of two COUNT(DISTINCT): the first collapses
-    each (date, symbol) with map-side partial aggregation, the second counts.
+    each (date, symbol) with map-side partial aggregation, the second counts; every
+    date with rows appears, with 0 when nothing qualifies.
     """
-    dates = facts.select("date").distinct()
-    per_day = _per_name_day(facts, settings).groupBy("date").agg(
-        F.count_if("_flagged").cast("bigint").alias("n_htb_names"),
-        F.count_if("_declining").cast("bigint").alias("n_declining_names"),
-    )
-    return dates.join(per_day, "date", "left").select(
-        "date",
-        F.coalesce("n_htb_names", F.lit(0).cast("bigint")).alias("n_htb_names"),
-        F.coalesce("n_declining_names", F.lit(0).cast("bigint")).alias("n_declining_names"),
+    named = F.col("symbol").isNotNull()
+    return _per_name_day(facts, settings).groupBy("date").agg(
+        F.count_if(F.col("_flagged") & named).cast("bigint").alias("n_htb_names"),
+        F.count_if(F.col("_declining") & named).cast("bigint").alias("n_declining_names"),
     )
 
 
