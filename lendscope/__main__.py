@@ -3,16 +3,20 @@
     spark-submit -m lendscope daily-run --tables /data/lending --root /shared/work/daily
     python -m lendscope job facts.hard_to_borrow_list --tables /data/lending --show 20
     python -m lendscope job sectors.sector_pressure --tables /data/lending --out /shared/out/pressure
+    python -m lendscope job facts.stock_history --tables /data/lending --param symbol=ABC
+    python -m lendscope job facts.leaderboards --tables /data/lending --param k=10
 
 A job is named ``<module>.<function>`` within ``lendscope.plans`` and takes
-``(spark, tables_dir)``. ``--out`` writes the result as Parquet instead of
-printing it.
+``(spark, tables_dir)`` plus optional keyword parameters (``--param name=value``;
+values are read as JSON when they parse, else as text). ``--out`` writes the
+result as Parquet instead of printing it.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import json
 
 from lendscope.session import build_session
 
@@ -24,6 +28,19 @@ def _job(name: str):
     return getattr(importlib.import_module(f"lendscope.plans.{module}"), function)
 
 
+def _params(pairs: list[str]) -> dict:
+    params = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep:
+            raise SystemExit(f"--param needs name=value, got {pair!r}")
+        try:
+            params[name] = json.loads(value)
+        except json.JSONDecodeError:
+            params[name] = value
+    return params
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lendscope", description=__doc__.split("\n")[0])
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -39,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--tables", required=True)
     job.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     job.add_argument("--out", default=None, help="write the result as Parquet here")
+    job.add_argument("--param", action="append", default=[], help="job parameter as name=value (repeatable)")
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -50,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         run.stage_counts.show()
         run.sector_pressure.show(truncate=False)
         return
-    result = _job(args.name)(spark, args.tables)
+    result = _job(args.name)(spark, args.tables, **_params(args.param))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -14,3 +14,11 @@ def test_job_command_writes_the_job_result(spark, data_dir, scratch):
     out = os.path.join(scratch, "snapshot")
     main(["job", "facts.latest_snapshot", "--tables", tables, "--out", out])
     assert canonical(spark.read.parquet(out).collect()) == canonical(facts.latest_snapshot(spark, tables).collect())
+
+
+def test_job_command_passes_parameters(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(scratch, "boards")
+    main(["job", "facts.leaderboards", "--tables", tables, "--out", out, "--param", "k=2"])
+    ranks = {r["rank"] for r in spark.read.parquet(out).collect()}
+    assert ranks == {1, 2}
