@@ -81,6 +81,7 @@ class DailyRun:
     facts: DataFrame
     stage_counts: DataFrame
     sector_pressure: DataFrame
+    memo_facts: DataFrame
     memo: DataFrame
     diagnostics: DataFrame
 
@@ -132,8 +133,9 @@ def run_daily(
     snap = serving.snapshot(published, latest, columns=serving.MOVER_COLUMNS)
     sectors.sector_pressure(snap, settings).write.mode("overwrite").parquet(f"{root}/sector_pressure")
     scores = spark.read.schema(SECTOR_PRESSURE_SCHEMA).parquet(f"{root}/sector_pressure")
-    memo_rows = memo_ops.render_memo(memo_ops.memo_facts(snap, scores, settings), settings)
-    write_memo(memo_rows, f"{root}/memo")
+    memo_ops.memo_facts(snap, scores, settings).write.mode("overwrite").parquet(f"{root}/memo_facts")
+    figures = spark.read.parquet(f"{root}/memo_facts")
+    write_memo(memo_ops.render_memo(figures, settings), f"{root}/memo")
     quality.htb_diagnostics(published, settings, distinct=False).write.mode("overwrite").parquet(
         f"{root}/diagnostics"
     )
@@ -147,6 +149,7 @@ def run_daily(
         facts=published,
         stage_counts=spark.read.parquet(f"{root}/stage_row_counts"),
         sector_pressure=spark.read.parquet(f"{root}/sector_pressure"),
+        memo_facts=spark.read.parquet(f"{root}/memo_facts"),
         memo=spark.read.parquet(f"{root}/memo/memo_rows"),
         diagnostics=spark.read.parquet(f"{root}/diagnostics"),
     )

@@ -113,3 +113,7 @@ def test_daily_run_outputs_agree_and_rerun_replaces_them(spark, data_dir, scratc
     latest = again.facts.agg(F.max("date")).first()[0]
     assert {r["date"] for r in again.sector_pressure.collect()} == {latest}
     assert again.memo.count() == 1 and again.diagnostics.count() == 9
+    figures = again.memo_facts.collect()[0]
+    top = again.sector_pressure.orderBy(F.round("sector_pressure_score", 9).desc(), "sector").first()
+    assert figures["date"] == latest and figures["top_sector"] == top["sector"]
+    assert figures["top_sector"] in again.memo.collect()[0]["memo"]
