@@ -364,3 +364,22 @@ def eligibility_changes(eligibility: DataFrame) -> DataFrame:
     return compared.select("list_name", "previous_list", "symbol", change.alias("change")).where(
         c("change").isNotNull()
     )
+
+
+def eligibility_change_impact(facts: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """Borrow figures of each added or dropped name on the first day of the new list.
+
+    ``date`` is the new list's earliest ``valid_from``; the figures are NULL when the
+    name has no fact row that day. Changes are one row per (list, symbol), so the
+    join on (symbol, date) cannot multiply fact rows.
+    """
+    c = F.col
+    starts = eligibility.groupBy("list_name").agg(F.min("valid_from").alias("date"))
+    changes = eligibility_changes(eligibility).join(starts, "list_name")
+    figures = distinct_rows(
+        facts, ["borrow_fee_bps", "utilization_pct", "short_eligible", "hard_to_borrow_flag"]
+    )
+    return changes.join(figures, ["symbol", "date"], "left").select(
+        "list_name", "previous_list", "symbol", "change", "date",
+        "borrow_fee_bps", "utilization_pct", "short_eligible", "hard_to_borrow_flag",
+    ).where(c("symbol").isNotNull())

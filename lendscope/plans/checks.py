@@ -202,3 +202,20 @@ UNION ALL
 SELECT p.list_name, p.previous_list, o.symbol, 'dropped' FROM pairs p JOIN m o ON o.list_name = p.previous_list
 WHERE p.previous_list IS NOT NULL AND NOT EXISTS (SELECT 1 FROM m n WHERE n.list_name = p.list_name AND n.symbol = o.symbol)
 """
+
+
+def eligibility_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borrow figures of names entering or leaving the short-eligible list, on the new list's first day."""
+    return quality.eligibility_change_impact(read_facts(spark, tables_dir), read_eligibility(spark, tables_dir))
+
+
+ELIGIBILITY_CHANGE_IMPACT_SQL = (
+    "WITH changes AS (" + ELIGIBILITY_CHANGES_SQL + """),
+starts AS (SELECT list_name, min(valid_from) AS date FROM eligibility_list GROUP BY list_name),
+f AS (SELECT DISTINCT date, symbol, borrow_fee_bps, utilization_pct, short_eligible, hard_to_borrow_flag FROM borrow_metrics)
+SELECT c.list_name, c.previous_list, c.symbol, c.change, s.date, f.borrow_fee_bps, f.utilization_pct,
+       f.short_eligible, f.hard_to_borrow_flag
+FROM changes c JOIN starts s ON s.list_name = c.list_name
+LEFT JOIN f ON f.symbol = c.symbol AND f.date = s.date
+"""
+)

@@ -66,6 +66,7 @@ PAIRS = {
     "daily_lending_run": (daily_run.daily_lending_run, daily_run.DAILY_LENDING_RUN_SQL),
     "universe_coverage": (checks.universe_coverage, checks.UNIVERSE_COVERAGE_SQL),
     "eligibility_changes": (checks.eligibility_changes, checks.ELIGIBILITY_CHANGES_SQL),
+    "eligibility_change_impact": (checks.eligibility_change_impact, checks.ELIGIBILITY_CHANGE_IMPACT_SQL),
 }
 
 
