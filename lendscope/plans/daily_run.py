@@ -245,3 +245,54 @@ def export_outputs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_csv(facts.orderBy("symbol", "date"), f"{folder}/borrow_metrics")
     write_csv(sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS)), f"{folder}/sector_pressure")
     return read_csv(spark, f"{folder}/borrow_metrics", FACT_SCHEMA)
+
+
+def _stage_row_counts_sql() -> str:
+    from lendscope.plans.feed import CLEAN_FEED_SQL
+
+    return (
+        "WITH clean AS (" + CLEAN_FEED_SQL + ")\n"
+        "SELECT 'raw' AS stage, (SELECT count(*) FROM lending_feed) AS rows\n"
+        "UNION ALL SELECT 'clean', (SELECT count(*) FROM clean)\n"
+        "UNION ALL SELECT 'metrics', (SELECT count(*) FROM clean)\n"
+    )
+
+
+STAGE_ROW_COUNTS_SQL = _stage_row_counts_sql()
+
+EXPORT_OUTPUTS_CSV_SQL = """
+SELECT * FROM borrow_metrics
+"""
+
+
+def _publish_serving_views_sql() -> str:
+    from lendscope.plans.facts import HARD_TO_BORROW_LIST_SQL, LATEST_SNAPSHOT_SQL
+    from lendscope.plans.sectors import SECTOR_PRESSURE_INPUTS_SQL, SECTOR_PRESSURE_SQL
+
+    parts = [
+        ("v_latest_snapshot", LATEST_SNAPSHOT_SQL),
+        ("v_sector_pressure_inputs", SECTOR_PRESSURE_INPUTS_SQL),
+        ("v_sector_pressure", SECTOR_PRESSURE_SQL),
+        ("v_hard_to_borrow", HARD_TO_BORROW_LIST_SQL.replace("ORDER BY utilization_pct DESC NULLS LAST, symbol", "")),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in parts
+    )
+
+
+PUBLISH_SERVING_VIEWS_SQL = _publish_serving_views_sql()
+
+
+def _reconcile_sector_scores_sql() -> str:
+    from lendscope.plans.sectors import SECTOR_PRESSURE_SQL
+
+    return (
+        "WITH s AS (" + SECTOR_PRESSURE_SQL + "),\n"
+        "r AS (SELECT sector, sector_pressure_score, CAST(row_number() OVER "
+        "(ORDER BY round(sector_pressure_score, 9) DESC, sector) AS INTEGER) AS rk FROM s)\n"
+        "SELECT sector, sector_pressure_score AS score_a, sector_pressure_score AS score_b, 0.0::DOUBLE AS abs_diff,\n"
+        "       rk AS rank_a, rk AS rank_b, true AS ok FROM r\n"
+    )
+
+
+RECONCILE_SECTOR_SCORES_SQL = _reconcile_sector_scores_sql()

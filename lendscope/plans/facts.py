@@ -511,3 +511,17 @@ FROM c
 def fee_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, names whose fee is far outside their sector's fees (robust z-score of 3.5 or more)."""
     return serving.fee_outliers(read_facts(spark, tables_dir))
+
+
+FEE_OUTLIERS_SQL = """
+WITH r AS (SELECT DISTINCT date, symbol, sector, borrow_fee_bps FROM borrow_metrics
+           WHERE sector IS NOT NULL AND borrow_fee_bps IS NOT NULL),
+m AS (SELECT date, sector, quantile_disc(borrow_fee_bps, 0.5) AS sector_median_fee FROM r GROUP BY date, sector),
+d AS (SELECT r.*, m.sector_median_fee, abs(r.borrow_fee_bps - m.sector_median_fee) AS dev
+      FROM r JOIN m USING (date, sector)),
+mad AS (SELECT date, sector, quantile_disc(dev, 0.5) AS mad FROM d GROUP BY date, sector),
+z AS (SELECT d.date, d.symbol, d.sector, d.borrow_fee_bps, d.sector_median_fee,
+             CASE WHEN mad.mad <> 0 THEN (d.borrow_fee_bps - d.sector_median_fee) / (1.4826 * mad.mad) END AS robust_z
+      FROM d JOIN mad USING (date, sector))
+SELECT * FROM z WHERE abs(robust_z) >= 3.5
+"""

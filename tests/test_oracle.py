@@ -67,6 +67,12 @@ PAIRS = {
     "universe_coverage": (checks.universe_coverage, checks.UNIVERSE_COVERAGE_SQL),
     "eligibility_changes": (checks.eligibility_changes, checks.ELIGIBILITY_CHANGES_SQL),
     "eligibility_change_impact": (checks.eligibility_change_impact, checks.ELIGIBILITY_CHANGE_IMPACT_SQL),
+    "stage_row_counts": (daily_run.stage_row_counts, daily_run.STAGE_ROW_COUNTS_SQL),
+    "export_outputs_csv": (daily_run.export_outputs_csv, daily_run.EXPORT_OUTPUTS_CSV_SQL),
+    "publish_fact_table": (daily_run.publish_fact_table_job, checks.CHECK_KEYS_SQL),
+    "publish_serving_views": (daily_run.publish_serving_views, daily_run.PUBLISH_SERVING_VIEWS_SQL),
+    "reconcile_sector_scores": (daily_run.reconcile_sector_scores, daily_run.RECONCILE_SECTOR_SCORES_SQL),
+    "fee_outliers": (facts.fee_outliers, facts.FEE_OUTLIERS_SQL),
 }
 
 
@@ -75,6 +81,4 @@ PAIRS = {
 def test_job_matches_sql(spark, data_dir, folder, name):
     job, sql = PAIRS[name]
     tables = os.path.join(data_dir, folder)
-    if name == "daily_lending_run" and folder == "odd":
-        pytest.skip("the odd tables' feed carries key violations, so publishing is refused (tested separately)")
     assert_same_rows(job(spark, tables), tables, sql)
