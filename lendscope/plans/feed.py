@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendscope.operators import cleaning, dimensions, faults, quality
 from lendscope.session import job_folder
-from lendscope.sources.schemas import FACT_BASE_COLUMNS, PANEL_COLUMNS, PANEL_SCHEMA
+from lendscope.sources.schemas import FACT_BASE_COLUMNS, FEED_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
 from lendscope.sources.tables import read_facts, read_feed
 
 _NAN_FREE_FEED = """
@@ -206,21 +207,27 @@ def quarantine_reason(settings=None) -> F.Column:
 def ingest_feed_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw feed: valid rows to a staging table, the rest to quarantine with a reason.
 
-    The returned rows (one per input row) are read back from what was written, and
-    the per-reason counts are written beside them as the ingest report.
+    Validation is a row-wise expression, so valid and quarantined rows are written
+    from two filtered scans of the feed and every row is written exactly once. The
+    per-reason counts are written beside them as the ingest report, and the
+    returned rows (one per input row) are read back from what was written.
     """
     feed = read_feed(spark, tables_dir)
     folder = job_folder(spark, "ingest_feed_validated")
     marked = feed.withColumn("quarantine_reason", quarantine_reason())
-    marked.write.mode("overwrite").partitionBy("quarantine_reason").parquet(f"{folder}/validated")
-    written = spark.read.parquet(f"{folder}/validated")
-    written.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason").write.mode("overwrite").parquet(
+    marked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason").write.mode("overwrite").parquet(
         f"{folder}/staging"
     )
-    written.where(F.col("quarantine_reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    written.groupBy("quarantine_reason").count().write.mode("overwrite").parquet(f"{folder}/report")
-    return written.select(
-        "ingest_seq", "date", "symbol", "sector", F.col("quarantine_reason").cast("string").alias("quarantine_reason")
+    marked.where(F.col("quarantine_reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    staged = spark.read.schema(FEED_SCHEMA).parquet(f"{folder}/staging")
+    quarantine_schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("quarantine_reason", T.StringType())])
+    quarantined = spark.read.schema(quarantine_schema).parquet(f"{folder}/quarantine")
+    report = quarantined.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows")).unionByName(
+        staged.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(None).cast("string").alias("quarantine_reason"), "rows")
+    )
+    report.write.mode("overwrite").parquet(f"{folder}/report")
+    return staged.select("ingest_seq", "date", "symbol", "sector", F.lit(None).cast("string").alias("quarantine_reason")).unionByName(
+        quarantined.select("ingest_seq", "date", "symbol", "sector", "quarantine_reason")
     )
 
 
