@@ -55,17 +55,13 @@ def business_day_gaps(feed: DataFrame) -> DataFrame:
     lo = feed.select(F.min("date")).scalar()
     hi = feed.select(F.max("date")).scalar()
     w = Window.partitionBy("symbol").orderBy("date")
-    with_prev = observed.withColumns(
-        {"_prev": F.lag("date").over(w), "_is_last": F.lead("date").over(w).isNull()}
-    )
-    before = with_prev.select(
-        "symbol",
-        F.coalesce(F.date_add("_prev", 1), lo).alias("_from"),
-        F.date_sub("date", 1).alias("_to"),
-    )
-    after = with_prev.where("_is_last").select("symbol", F.date_add("date", 1).alias("_from"), hi.alias("_to"))
-    spans = before.unionByName(after).where(c("_from") <= c("_to"))
-    days = spans.select("symbol", F.explode(F.sequence("_from", "_to")).alias("date"))
+    neighbours = observed.withColumns({"_prev": F.lag("date").over(w), "_next": F.lead("date").over(w)})
+    before = F.struct(F.coalesce(F.date_add("_prev", 1), lo).alias("lo"), F.date_sub("date", 1).alias("hi"))
+    after = F.struct(F.date_add("date", 1).alias("lo"), hi.alias("hi"))
+    spans = neighbours.select(
+        "symbol", F.explode(F.when(c("_next").isNull(), F.array(before, after)).otherwise(F.array(before))).alias("_span")
+    ).where(c("_span.lo") <= c("_span.hi"))
+    days = spans.select("symbol", F.explode(F.sequence("_span.lo", "_span.hi")).alias("date"))
     return days.where(F.weekday("date") < 5).select("symbol", "date")
 
 
