@@ -213,6 +213,7 @@ def reconcile_scores(direct: DataFrame, via_view: DataFrame, tolerance: float =
     from pyspark.sql import Window
 
     def ranked(df: DataFrame, suffix: str) -> DataFrame:
+        # One row per sector of one date, so a single ordered window is small.
         w = Window.orderBy(*sectors.score_order())
         return df.select(
             "sector", F.col("sector_pressure_score").alias(f"score_{suffix}"), F.row_number().over(w).alias(f"rank_{suffix}")
