@@ -10,6 +10,7 @@ from lendscope.sources.schemas import ELIGIBILITY_SCHEMA, FACT_SCHEMA, UNIVERSE_
 D1, D2 = dt.date(2026, 1, 5), dt.date(2026, 1, 6)
 
 
+# Fact rows made up for the test; the bad ones are deliberately corrupted.
 def fact(date, symbol, sector="Banks", avail=10, total=100, borrowed=90, util=90.0, fee=350.0, dtc=1.0,
          spread=100.0, avail_chg=None, flag=True, eligible=True):
     return (date, symbol, sector, eligible, avail, total, borrowed, util, fee, 2.5, 250.0, spread, dtc, 110.0, 1.0,

@@ -16,6 +16,7 @@ from lendscope.sources.schemas import FACT_SCHEMA
 DAY = dt.date(2026, 6, 30)
 
 
+# Fact rows below are made up for the test.
 def _row(symbol, sector, flag, util, fee_chg, avail_chg, reason="normal"):
     return (
         DAY, symbol, sector, True, 10, 100, 90, util, 350.0, 1.0, 100.0, 250.0, 1.0, 110.0, 1.0, 1.0, 10.0, 90.0,
