@@ -153,9 +153,13 @@ WHERE NOT EXISTS (SELECT 1 FROM scored s WHERE s.sector = u.sector)
 CHECK_SECTOR_SCORES_SQL = _check_sector_scores_sql()
 
 
-def check_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_eligibility(
+    spark: SparkSession, tables_dir: str, list_name: str = "H1-2026", expected_size: int | None = None
+) -> DataFrame:
     """Short-eligible list size and repeats, never-null flag, flag agrees with the list."""
-    return quality.check_eligibility(read_facts(spark, tables_dir), read_eligibility(spark, tables_dir))
+    return quality.check_eligibility(
+        read_facts(spark, tables_dir), read_eligibility(spark, tables_dir), list_name, expected_size
+    )
 
 
 CHECK_ELIGIBILITY_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.operators import memo as memo_ops
 from lendscope.operators import quality, sectors, serving
@@ -124,9 +125,9 @@ FROM (SELECT DISTINCT * FROM borrow_metrics WHERE date = (SELECT max(date) FROM
 """
 
 
-def htb_colour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Red/amber/green per (date, sector) group of fact rows."""
-    return serving.htb_colour(read_facts(spark, tables_dir))
+def htb_colour(spark: SparkSession, tables_dir: str, by: list[str] | None = None) -> DataFrame:
+    """Red/amber/green per group of fact rows (default grouping: date and sector)."""
+    return serving.htb_colour(read_facts(spark, tables_dir), tuple(by or ("date", "sector")))
 
 
 HTB_COLOUR_SQL = """
@@ -139,9 +140,15 @@ GROUP BY date, sector
 """
 
 
-def market_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPI cards per date: total available value, mean fee, mean utilization, rows."""
-    return serving.market_kpis(read_facts(spark, tables_dir))
+def market_kpis(
+    spark: SparkSession, tables_dir: str, row_filter: str | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """KPI cards per group (default: per date): total available value, mean fee, mean utilization, rows.
+
+    ``row_filter`` is a SQL predicate over the fact columns, e.g. ``"sector = 'Banks'"``.
+    """
+    condition = F.expr(row_filter) if row_filter else None
+    return serving.market_kpis(read_facts(spark, tables_dir), condition, tuple(by or ("date",)))
 
 
 MARKET_KPIS_SQL = """
@@ -429,10 +436,12 @@ FROM r
 """
 
 
-def short_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Short-eligible when the symbol is on the current list, ignoring dates."""
+def short_eligibility(spark: SparkSession, tables_dir: str, list_name: str = "H1-2026") -> DataFrame:
+    """Short-eligible when the symbol is on the named list (default the current one), ignoring dates."""
     rows = _base_rows(spark, tables_dir, ["date", "symbol"])
-    return short_eligibility_op(rows, read_eligibility(spark, tables_dir)).select("date", "symbol", "short_eligible")
+    return short_eligibility_op(rows, read_eligibility(spark, tables_dir), list_name).select(
+        "date", "symbol", "short_eligible"
+    )
 
 
 SHORT_ELIGIBILITY_SQL = """

@@ -49,9 +49,10 @@ FROM norm
 """
 
 
-def sector_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sectors ranked by borrow pressure on the latest date, highest first."""
-    scores = _latest_scores(read_facts(spark, tables_dir))
+def sector_pressure(spark: SparkSession, tables_dir: str, on_date=None) -> DataFrame:
+    """Sectors ranked by borrow pressure on one date (default: the latest), highest first."""
+    facts = read_facts(spark, tables_dir)
+    scores = sectors.sector_pressure(serving.snapshot(facts, on_date, columns=SCORE_INPUTS))
     return scores.orderBy(*sectors.score_order())
 
 
@@ -138,11 +139,11 @@ FROM days d
 """
 
 
-def sector_slice(spark: SparkSession, tables_dir: str, chosen: list[str] | None = None) -> DataFrame:
+def sector_slice(spark: SparkSession, tables_dir: str, sectors: list[str] | None = None) -> DataFrame:
     """Latest sector scores for chosen sectors (default: the two largest), never rescaled."""
     facts = read_facts(spark, tables_dir)
     rows = serving.distinct_rows(facts, ["sector"])
-    return dimensions.sector_slice(_latest_scores(facts), rows, chosen)
+    return dimensions.sector_slice(_latest_scores(facts), rows, sectors)
 
 
 SECTOR_SLICE_SQL = (
