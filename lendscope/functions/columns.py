@@ -99,6 +99,7 @@ def reason_text(
     """
     esc_drop = true_or_false(avail_change <= F.lit(settings.avail_drop_pct))
     esc_fee = true_or_false(fee_change >= F.lit(settings.fee_jump_bps))
+    # The reason phrases, in the order they are joined: supply, cost, crowding, then the two escalators.
     phrases = F.concat_ws(
         "; ",
         F.when(a, F.concat(F.lit("supply tight (util "), fixed_text(utilization, "0", util_infinite), F.lit("%)"))),
