@@ -383,3 +383,37 @@ def eligibility_change_impact(facts: DataFrame, eligibility: DataFrame) -> DataF
         "list_name", "previous_list", "symbol", "change", "date",
         "borrow_fee_bps", "utilization_pct", "short_eligible", "hard_to_borrow_flag",
     ).where(c("symbol").isNotNull())
+
+
+def htb_streaks(facts: DataFrame) -> DataFrame:
+    """Runs of consecutive flagged rows per symbol (consecutive in the symbol's own rows).
+
+    Gaps and islands: within a symbol, row number over all rows minus row number
+    over rows with the same flag is constant along a run. Both windows and the
+    final grouping are partitioned by symbol, so the rows shuffle once; a symbol's
+    rows are bounded by its number of dates. ``ongoing`` marks a run that reaches
+    the symbol's latest row.
+    """
+    c = F.col
+    flagged = true_or_false(c("hard_to_borrow_flag"))
+    rows = distinct_rows(facts, ["hard_to_borrow_flag"]).where(c("symbol").isNotNull() & c("date").isNotNull())
+    rows = rows.withColumn("_flagged", flagged)
+    timeline = Window.partitionBy("symbol").orderBy("date")
+    same_flag = Window.partitionBy("symbol", "_flagged").orderBy("date")
+    islands = rows.withColumns(
+        {
+            "_island": F.row_number().over(timeline) - F.row_number().over(same_flag),
+            "_last": F.max("date").over(Window.partitionBy("symbol")),
+        }
+    )
+    return (
+        islands.where(c("_flagged"))
+        .groupBy("symbol", "_island")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.max("_last").alias("_last"),
+        )
+        .select("symbol", "start_date", "end_date", "n_rows", (c("end_date") == c("_last")).alias("ongoing"))
+    )

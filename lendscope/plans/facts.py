@@ -534,3 +534,19 @@ z AS (SELECT d.date, d.symbol, d.sector, d.borrow_fee_bps, d.sector_median_fee,
       FROM d JOIN mad USING (date, sector))
 SELECT * FROM z WHERE abs(robust_z) >= 3.5
 """
+
+
+def htb_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive hard-to-borrow rows per symbol, with start, end, length and whether ongoing."""
+    return quality.htb_streaks(read_facts(spark, tables_dir))
+
+
+HTB_STREAKS_SQL = """
+WITH r AS (SELECT DISTINCT date, symbol, coalesce(hard_to_borrow_flag, false) AS f FROM borrow_metrics
+           WHERE symbol IS NOT NULL AND date IS NOT NULL),
+i AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date)
+                - row_number() OVER (PARTITION BY symbol, f ORDER BY date) AS island,
+             max(date) OVER (PARTITION BY symbol) AS last_date FROM r)
+SELECT symbol, min(date) AS start_date, max(date) AS end_date, count(*) AS n_rows, max(date) = max(last_date) AS ongoing
+FROM i WHERE f GROUP BY symbol, island
+"""

@@ -125,3 +125,26 @@ def test_fee_outliers_against_brute_force(spark, data_dir):
     assert set(got) == set(expected)
     for key, z in expected.items():
         assert math.isclose(got[key]["robust_z"], z, rel_tol=1e-12)
+
+
+def test_htb_streaks_against_brute_force(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    got = canonical(facts.htb_streaks(spark, tables).collect())
+    rows = read_facts(spark, tables).select("date", "symbol", "hard_to_borrow_flag").dropDuplicates().collect()
+    by_symbol: dict = {}
+    for r in rows:
+        if r["symbol"] is not None and r["date"] is not None:
+            by_symbol.setdefault(r["symbol"], []).append((r["date"], bool(r["hard_to_borrow_flag"])))
+    expected = []
+    for symbol, series in by_symbol.items():
+        series.sort()
+        last = series[-1][0]
+        run = []
+        for day, flag in series + [(None, False)]:
+            if flag:
+                run.append(day)
+            elif run:
+                expected.append((symbol, run[0], run[-1], len(run), run[-1] == last))
+                run = []
+    assert got == canonical(expected)
+    assert any(r[3] > 1 for r in expected)

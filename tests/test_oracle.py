@@ -73,6 +73,7 @@ PAIRS = {
     "publish_serving_views": (daily_run.publish_serving_views, daily_run.PUBLISH_SERVING_VIEWS_SQL),
     "reconcile_sector_scores": (daily_run.reconcile_sector_scores, daily_run.RECONCILE_SECTOR_SCORES_SQL),
     "fee_outliers": (facts.fee_outliers, facts.FEE_OUTLIERS_SQL),
+    "htb_streaks": (facts.htb_streaks, facts.HTB_STREAKS_SQL),
 }
 
 
