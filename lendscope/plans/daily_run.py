@@ -106,7 +106,7 @@ def run_daily(
     # The clean panel leaves cleaning hash-partitioned by symbol; storing it bucketed by
     # symbol (one file per bucket) lets the key check and the metrics read it without
     # shuffling the panel again.
-    panel = clean_feed(feed, settings).observe(clean_obs, rows)
+    panel = clean_feed(feed, settings).observe(clean_obs, rows, F.approx_count_distinct("date").alias("dates"))
     panel_table = f"{table}_clean_panel"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
@@ -122,7 +122,11 @@ def run_daily(
 
     facts = compute_metrics(stored_panel, eligibility, settings)
     staged = f"{root}/versions/run-{uuid.uuid4().hex[:12]}"
-    write_typed_partitioned(facts, staged, observation=fact_obs)
+    # Size the date-partitioned write from the observed number of dates: about one
+    # shuffle partition's worth of tasks, split evenly over the dates.
+    n_dates = max(1, int(clean_obs.get["dates"]))
+    per_date = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // n_dates))
+    write_typed_partitioned(facts, staged, observation=fact_obs, files_per_value=per_date)
     if fact_obs.get["rows"] != clean_obs.get["rows"]:
         raise RuntimeError("fact rows differ from clean panel rows; nothing published")
     point_table(spark, table, staged)
