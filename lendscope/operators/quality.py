@@ -302,9 +302,11 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
     )
     later = Window.orderBy(c("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     bounds = per_date.withColumn("_later_min_seq", F.min("_min_seq").over(later))
+    # One row per calendar date of the feed: a proven bound, so it is broadcast and the
+    # feed is never shuffled by date (a date holds a whole day of records).
     late = (
         feed.select("date", "ingest_seq")
-        .join(bounds.select("date", "_later_min_seq"), "date")
+        .join(F.broadcast(bounds.select("date", "_later_min_seq")), "date")
         .groupBy("date")
         .agg(F.count_if(c("ingest_seq") > c("_later_min_seq")).cast("bigint").alias("n_late"))
     )
@@ -352,11 +354,12 @@ def eligibility_changes(eligibility: DataFrame) -> DataFrame:
     order = Window.orderBy("_start", "list_name")
     pairs = lists.withColumn("previous_list", F.lag("list_name").over(order)).where(c("previous_list").isNotNull())
     members = eligibility.select("list_name", "symbol").where(c("symbol").isNotNull()).distinct()
-    current = members.join(pairs.select("list_name", "previous_list"), "list_name").select(
+    # ``pairs`` has one row per list period (a handful a year), so it is broadcast.
+    current = members.join(F.broadcast(pairs.select("list_name", "previous_list")), "list_name").select(
         "list_name", "previous_list", "symbol", F.lit(True).alias("_now")
     )
     before = members.join(
-        pairs.select(c("list_name").alias("_next"), c("previous_list").alias("_prev")),
+        F.broadcast(pairs.select(c("list_name").alias("_next"), c("previous_list").alias("_prev"))),
         members["list_name"] == c("_prev"),
     ).select(c("_next").alias("list_name"), c("_prev").alias("previous_list"), "symbol", F.lit(True).alias("_then"))
     compared = current.join(before, ["list_name", "previous_list", "symbol"], "full")
