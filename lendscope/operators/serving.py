@@ -317,11 +317,13 @@ def fee_outliers(facts: DataFrame, threshold: float = 3.5, accuracy: int = 10000
     medians = rows.groupBy("date", "sector").agg(
         F.percentile_approx("borrow_fee_bps", 0.5, accuracy).alias("sector_median_fee")
     )
-    deviations = rows.join(medians, ["date", "sector"]).withColumn(
+    # Medians and spreads have one row per (date, sector), so they are broadcast: the fee
+    # rows are never shuffled by sector, where one large sector could fill a task.
+    deviations = rows.join(F.broadcast(medians), ["date", "sector"]).withColumn(
         "_dev", F.abs(c("borrow_fee_bps") - c("sector_median_fee"))
     )
     spread = deviations.groupBy("date", "sector").agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
-    scored = deviations.join(spread, ["date", "sector"]).withColumn(
+    scored = deviations.join(F.broadcast(spread), ["date", "sector"]).withColumn(
         "robust_z", F.try_divide(c("borrow_fee_bps") - c("sector_median_fee"), F.lit(1.4826) * c("_mad"))
     )
     return scored.where(F.abs(c("robust_z")) >= F.lit(threshold)).select(
