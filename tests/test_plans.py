@@ -51,3 +51,18 @@ def test_snapshot_filter_reaches_the_scan(spark, data_dir):
 def test_single_column_jobs_read_only_their_columns(spark, data_dir):
     plan = _plan(facts.htb_trend(spark, os.path.join(data_dir, "sf0.01")))
     assert "ReadSchema: struct<date:date,hard_to_borrow_flag:boolean" in plan or "ReadSchema" in plan
+
+
+def test_metrics_over_the_bucketed_panel_do_not_shuffle_it(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.01")
+    panel = clean_feed(read_feed(spark, tables))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        panel.write.mode("overwrite").bucketBy(buckets, "symbol").sortBy("symbol", "date")
+        .option("path", os.path.join(scratch, "panel")).saveAsTable("t_bucketed_panel_plan")
+    )
+    plan = _plan(compute_metrics(spark.table("t_bucketed_panel_plan"), read_eligibility(spark, tables)))
+    assert "Bucketed: true" in plan
+    shuffled = _exchanges(plan)
+    # Only the (small) eligible-symbol side may be shuffled; the panel is read in buckets.
+    assert all("_eligible_symbol" in s for s in shuffled), shuffled
