@@ -191,11 +191,16 @@ def check_eligibility(
         size_gap.cast("bigint").alias("list_size"), (c("_rows") - c("_distinct")).cast("bigint").alias("repeated_entries")
     )
     names = listed.select(c("symbol").alias("_s")).distinct().withColumn("_member", F.lit(True))
-    joined = facts.join(names, facts["symbol"] == names["_s"], "left")
+    # Fact rows are counted per (symbol, stored flag) first, with map-side partial
+    # aggregation, so however many copies a row has they never meet in one task.
+    per_flag = facts.groupBy("symbol", "short_eligible").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_flag.join(names, per_flag["symbol"] == names["_s"], "left")
     member = F.coalesce(c("_member"), F.lit(False))
     flag_checks = joined.agg(
-        F.count_if(c("short_eligible").isNull()).cast("bigint").alias("null_flag"),
-        F.count_if(~c("short_eligible").eqNullSafe(member)).cast("bigint").alias("flag_mismatch"),
+        F.coalesce(F.sum(F.when(c("short_eligible").isNull(), c("_n"))), F.lit(0)).cast("bigint").alias("null_flag"),
+        F.coalesce(F.sum(F.when(~c("short_eligible").eqNullSafe(member), c("_n"))), F.lit(0))
+        .cast("bigint")
+        .alias("flag_mismatch"),
     )
     return long_form(list_checks, ["list_size", "repeated_entries"], "check", "violations").unionByName(
         long_form(flag_checks, ["null_flag", "flag_mismatch"], "check", "violations")

@@ -44,6 +44,15 @@ def latest_date(facts: DataFrame) -> Column:
     return facts.select(F.max("date")).scalar()
 
 
+def export_order(*keys: str) -> list[Column]:
+    """Sort keys for an export, plus a seeded random tie-breaker.
+
+    Rows equal in every key may come in any order; the tie-breaker lets the range
+    partitioner split a key held by very many identical rows across tasks.
+    """
+    return [F.col(k).asc() for k in keys] + [F.rand(7)]
+
+
 def snapshot(
     facts: DataFrame, on_date: dt.date | str | None = None, columns: list[str] | tuple[str, ...] | None = None
 ) -> DataFrame:

@@ -247,7 +247,7 @@ def export_outputs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the fact table and latest sector scores as headered CSV; returns the fact rows read back."""
     facts = read_facts(spark, tables_dir)
     folder = job_folder(spark, "export_outputs_csv")
-    write_csv(facts.orderBy("symbol", "date"), f"{folder}/borrow_metrics")
+    write_csv(facts.orderBy(*serving.export_order("symbol", "date")), f"{folder}/borrow_metrics")
     write_csv(sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS)), f"{folder}/sector_pressure")
     return read_csv(spark, f"{folder}/borrow_metrics", FACT_SCHEMA)
 

@@ -318,7 +318,7 @@ def desk_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table ordered by symbol, then date, for export; all rows kept."""
-    return read_facts(spark, tables_dir).orderBy("symbol", "date")
+    return read_facts(spark, tables_dir).orderBy(*serving.export_order("symbol", "date"))
 
 
 SORT_PANEL_SQL = """
