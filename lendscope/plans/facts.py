@@ -91,7 +91,7 @@ def stock_history(spark: SparkSession, tables_dir: str, symbol: str | None = Non
         return serving.stock_history(facts, symbol)
     chosen = serving.busiest_symbol(facts)
     rows = serving.distinct_rows(
-        facts.join(chosen, "symbol", "left_semi"),
+        facts.join(F.broadcast(chosen), "symbol", "left_semi"),  # one row: the chosen symbol
         ["available_borrow_qty", "borrow_fee_bps", "utilization_pct", "days_to_cover_proxy"],
     )
     return rows.select(
