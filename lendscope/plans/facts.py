@@ -335,7 +335,7 @@ FIRST_OBSERVATION_SQL = """
 SELECT symbol, date, daily_available_change_pct, daily_fee_change_bps,
        daily_available_change_pct IS NULL AND daily_fee_change_bps IS NULL AS first_changes_missing
 FROM (SELECT DISTINCT * FROM borrow_metrics WHERE date IS NOT NULL)
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date NULLS FIRST) = 1
 """
 
 
@@ -347,8 +347,8 @@ def htb_flag_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 HTB_FLAG_TRANSITIONS_SQL = """
 SELECT date, symbol, CASE WHEN hard_to_borrow_flag THEN 'flagged' ELSE 'cleared' END AS change, previous_date
 FROM (SELECT date, symbol, hard_to_borrow_flag,
-             lag(hard_to_borrow_flag) OVER (PARTITION BY symbol ORDER BY date) AS prev_flag,
-             lag(date) OVER (PARTITION BY symbol ORDER BY date) AS previous_date
+             lag(hard_to_borrow_flag) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST) AS prev_flag,
+             lag(date) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST) AS previous_date
       FROM (SELECT DISTINCT date, symbol, hard_to_borrow_flag FROM borrow_metrics))
 WHERE prev_flag IS NOT NULL AND hard_to_borrow_flag <> prev_flag
 """
@@ -400,8 +400,8 @@ SELECT date, symbol,
   100.0::DOUBLE * (CASE WHEN prev_a <> 0 THEN available_borrow_qty::DOUBLE / prev_a END - 1.0) AS daily_available_change_pct,
   borrow_fee_bps - prev_f AS daily_fee_change_bps
 FROM (SELECT date, symbol, available_borrow_qty, borrow_fee_bps,
-             lag(available_borrow_qty) OVER (PARTITION BY symbol ORDER BY date) AS prev_a,
-             lag(borrow_fee_bps) OVER (PARTITION BY symbol ORDER BY date) AS prev_f
+             lag(available_borrow_qty) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST) AS prev_a,
+             lag(borrow_fee_bps) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST) AS prev_f
       FROM (SELECT DISTINCT * FROM borrow_metrics))
 """
 
@@ -489,8 +489,8 @@ m AS (
     borrow_fee_bps - lending_rate_pct * 100.0::DOUBLE AS intermediary_spread_bps,
     total_lendable_qty = 0 AND borrowed_qty > 0 AS util_inf,
     avg_daily_value = 0 AND borrowed_qty * close_price > 0 AS dtc_inf,
-    lag(available_borrow_qty) OVER (PARTITION BY symbol ORDER BY date) AS prev_a,
-    lag(borrow_fee_bps) OVER (PARTITION BY symbol ORDER BY date) AS prev_f
+    lag(available_borrow_qty) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST) AS prev_a,
+    lag(borrow_fee_bps) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST) AS prev_f
   FROM base),
 c AS (
   SELECT *,
@@ -544,7 +544,7 @@ def htb_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 HTB_STREAKS_SQL = """
 WITH r AS (SELECT DISTINCT date, symbol, coalesce(hard_to_borrow_flag, false) AS f FROM borrow_metrics
            WHERE symbol IS NOT NULL AND date IS NOT NULL),
-i AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date)
+i AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date NULLS FIRST)
                 - row_number() OVER (PARTITION BY symbol, f ORDER BY date) AS island,
              max(date) OVER (PARTITION BY symbol) AS last_date FROM r)
 SELECT symbol, min(date) AS start_date, max(date) AS end_date, count(*) AS n_rows, max(date) = max(last_date) AS ongoing

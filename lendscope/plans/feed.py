@@ -23,10 +23,10 @@ d AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER
 _FILLED = """,
 filled AS (
   SELECT ingest_seq, date, symbol, sector, available_borrow_qty, total_lendable_qty, borrowed_qty,
-    coalesce(last_value(borrow_fee_bps IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-             first_value(borrow_fee_bps IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS borrow_fee_bps,
-    coalesce(last_value(lending_rate_pct IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-             first_value(lending_rate_pct IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS lending_rate_pct,
+    coalesce(last_value(borrow_fee_bps IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             first_value(borrow_fee_bps IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS borrow_fee_bps,
+    coalesce(last_value(lending_rate_pct IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             first_value(lending_rate_pct IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS lending_rate_pct,
     collateral_requirement_pct, close_price, avg_daily_value, data_quality_note
   FROM d)
 """
