@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import bpe, toxicity
 from lendscope.llm.decontamination import benchmark_overlap
+from lendscope.llm.licences import find_licences
 from lendscope.llm.near_dedup import near_duplicates
+from lendscope.llm.neighbours import nearest_neighbours
+from lendscope.llm.sharding import assign_shards
 from lendscope.llm.substring_dedup import without_repeated_passages
 from lendscope.llm.tables import corpus_table, hex_sha256, run_folder
 from lendscope.llm.token_records import read_token_records, with_id_checksums, write_token_records
+from lendscope.llm.warc import capture_history, write_warc
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +72,26 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words repeat an earlier passage, and a digest of the rest."""
     cut = without_repeated_passages(corpus_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", hex_sha256(F.col("text")).alias("kept_sha256"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, none above 64 MiB of text."""
+    return assign_shards(corpus_table(spark, tables_dir, "documents"))
+
+
+def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return nearest_neighbours(corpus_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC files and read back through the merged capture history."""
+    folder = run_folder(spark, "warc")
+    write_warc(corpus_table(spark, tables_dir, "pages"), folder)
+    return capture_history(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with the licence's family."""
+    return find_licences(corpus_table(spark, tables_dir, "documents"))
