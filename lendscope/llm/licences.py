@@ -8,6 +8,9 @@ counts only if it also shares enough word pairs with a template of the predicted
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -105,9 +108,10 @@ def _overlap(family: str) -> Column:
     """Largest share of word pairs common to the paragraph and a template of the family."""
     shares = []
     for template in TEMPLATES[family]:
-        theirs = F.array_distinct(_pairs(_words(F.lit(template))))
-        common = F.size(F.array_intersect("pairs", theirs))
-        shares.append(common / F.least(F.size(F.array_distinct("pairs")), F.size(theirs)))
+        words = re.findall(r"[^\W_]+", template.lower())
+        theirs = sorted({f"{a} {b}" for a, b in pairwise(words)})
+        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, theirs))))
+        shares.append(common / F.least(F.size(F.array_distinct("pairs")), F.lit(len(theirs))))
     return F.coalesce(F.greatest(*shares, F.lit(0.0)), F.lit(0.0))
 
 
