@@ -13,7 +13,7 @@ compared further, and only if enough of their shingles occur elsewhere at all.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from lendscope.llm.tables import id_and_text, map_batches, run_folder, stored
 BANDS = 32
 ROWS_PER_BAND = 5  # a pair at similarity 0.8 is missed with probability (1 - 0.8^5)^32 = 3e-6
 HASHES = BANDS * ROWS_PER_BAND // 2
+BLOCK_DOCS = 500  # documents of either side that one task compares
 CHUNK = 4096  # shingles hashed at a time: HASHES x CHUNK values stay in the processor's cache
 
 
@@ -123,12 +124,13 @@ def _centres(members: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_left_apart(members: DataFrame, centres: DataFrame, labels: DataFrame, sets: DataFrame,
+def _links_left_out(members: DataFrame, centres: DataFrame, labels: DataFrame, sets: DataFrame,
                       percent: int, folder: str) -> DataFrame:
-    """Candidate pairs in different components that could still reach the similarity.
+    """Links between different components, of all pairs that could still reach the similarity.
 
     Shingles that no other candidate has bound every similarity of a document from above, so
     documents that merely share a passage drop out here without being compared.
+    (Documents outside their bucket's main component are few, as its centre is linked to most.)
     """
     label = labels.withColumnRenamed("id", "doc_id")
     placed = members.join(label, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -151,21 +153,69 @@ def _pairs_left_apart(members: DataFrame, centres: DataFrame, labels: DataFrame,
         .where(100 * F.col("common") >= percent * F.col("n"))
     )
     placed = stored(placed.join(bounds, "doc_id"), f"{folder}/comparable")
-    left = placed.where("component != main").select(
+    outside = placed.where("component != main")
+    left = outside.select(
         "bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"),
         F.col("common").alias("common_a"))
-    right = placed.select(
+    right = outside.select(
         "bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"),
-        F.col("common").alias("common_b"), (F.col("component") == F.col("main")).alias("in_main"))
+        F.col("common").alias("common_b"))
     most = F.least("common_a", "common_b")
+    among = (
+        left.join(right, "bucket").where((F.col("of_a") != F.col("of_b")) & (F.col("a") < F.col("b")))
+        .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").distinct()
+    )
+    with_main = _links_to_component(
+        outside.select("doc_id", F.col("main").alias("component")).distinct(),
+        placed.where("component = main").select("doc_id", "component").distinct(), sets, percent)
+    return confirmed(among, sets, percent).union(with_main)
+
+
+def _links_to_component(outside: DataFrame, inside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents and a component they are not part of yet.
+
+    Both sides are cut into blocks of about ``BLOCK_DOCS`` documents; a task compares two blocks
+    and returns nothing but the links it confirms.
+    """
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+
+    def cut(rows: DataFrame, others: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = blocks(rows), blocks(others).withColumnRenamed("blocks", "others")
+        return (
+            rows.join(own_blocks, "component").join(other_blocks, "component").join(sets, "doc_id")
+            .withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)))
+            .select(*(F.col(c).alias(c) for c in ("component", "left", "right", "doc_id", "shingles")))
+        )
+
+    key = ["component", "left", "right"]
     return (
-        left.join(right, "bucket")
-        .where((F.col("of_a") != F.col("of_b")) & (F.col("in_main") | (F.col("a") < F.col("b"))))
-        .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
-        .select("a", "b").distinct()
+        cut(outside, inside, "left", "right").groupBy(*key)
+        .cogroup(cut(inside, outside, "right", "left").groupBy(*key))
+        .applyInArrow(_compare_blocks(percent), "a long, b long")
     )
 
 
+def _compare_blocks(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        first, second = [], []
+        if len(left) and len(right):
+            theirs = right["shingles"].combine_chunks()
+            sizes = theirs.value_lengths().to_numpy()
+            owner, values = np.repeat(np.arange(len(right)), sizes), theirs.flatten().to_numpy()
+            for doc, ours in zip(left["doc_id"].to_pylist(), left["shingles"]):
+                ours = ours.values.to_numpy()
+                shared = np.bincount(owner[np.isin(values, ours)], minlength=len(right))
+                linked = np.flatnonzero(100 * shared >= percent * (len(ours) + sizes - shared))
+                first += [doc] * len(linked)
+                second += right["doc_id"].take(pa.array(linked)).to_pylist()
+        return pa.table({"a": pa.array(first, pa.int64()), "b": pa.array(second, pa.int64())})
+
+    return compare
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -199,8 +249,7 @@ def near_duplicates(
     to_centre = to_centre.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = stored(confirmed(to_centre, sets, percent), f"{folder}/links")
     labels = components(links, f"{folder}/near-centres")
-    apart = _pairs_left_apart(members, centres, labels, sets, percent, folder)
-    more = stored(confirmed(apart, sets, percent), f"{folder}/more-links")
+    more = stored(_links_left_out(members, centres, labels, sets, percent, folder), f"{folder}/more-links")
     if not more.isEmpty():
         labels = components(links.union(more), f"{folder}/all")
 
