@@ -1,6 +1,6 @@
 """Command line: run the daily run, or any job over a folder of tables.
 
-    spark-submit -m lendscope daily-run --tables /data/lending --root /shared/work/daily
+    python -m lendscope --master yarn daily-run --tables /data/lending --root /shared/work/daily
     python -m lendscope job facts.hard_to_borrow_list --tables /data/lending --show 20
     python -m lendscope job sectors.sector_pressure --tables /data/lending --out /shared/out/pressure
     python -m lendscope job facts.stock_history --tables /data/lending --param symbol=ABC
@@ -8,7 +8,7 @@
 
 A job is named ``<module>.<function>`` within ``lendscope.plans`` and takes
 ``(spark, tables_dir)`` plus optional keyword parameters (``--param name=value``;
-values are read as JSON when they parse, else as text). ``--out`` writes the
+values are read as JSON where they parse, unless the job declares a text). ``--out`` writes the
 result as Parquet instead of printing it.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import json
 
 from lendscope.session import build_session
@@ -28,12 +29,15 @@ def _job(name: str):
     return getattr(importlib.import_module(f"lendscope.plans.{module}"), function)
 
 
-def _params(pairs: list[str]) -> dict:
-    params = {}
+def _params(job, pairs: list[str]) -> dict:
+    declared, params = inspect.signature(job).parameters, {}
     for pair in pairs:
         name, sep, value = pair.partition("=")
         if not sep:
             raise SystemExit(f"--param needs name=value, got {pair!r}")
+        if name in declared and str(declared[name].annotation).startswith("str"):
+            params[name] = value
+            continue
         try:
             params[name] = json.loads(value)
         except json.JSONDecodeError:
@@ -68,11 +72,14 @@ def main(argv: list[str] | None = None) -> None:
         run.stage_counts.show()
         run.sector_pressure.show(truncate=False)
         return
-    result = _job(args.name)(spark, args.tables, **_params(args.param))
+    job = _job(args.name)
+    result = job(spark, args.tables, **_params(job, args.param))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.name == "daily_run.publish_fact_table_job" and not result.where("violations > 0").isEmpty():
+        raise SystemExit("the fact table failed its checks and was not published")
 
 
 if __name__ == "__main__":

@@ -210,8 +210,7 @@ def check_eligibility(
 def first_observation(facts: DataFrame) -> DataFrame:
     """Each symbol's earliest row, whose daily changes must be missing."""
     c = F.col
-    rows = distinct_rows(facts, ["daily_available_change_pct", "daily_fee_change_bps"])
-    first = rows.where(c("date").isNotNull()).groupBy("symbol").agg(
+    first = facts.where(c("date").isNotNull()).groupBy("symbol").agg(
         F.min("date").alias("date"),
         F.min_by("daily_available_change_pct", "date").alias("daily_available_change_pct"),
         F.min_by("daily_fee_change_bps", "date").alias("daily_fee_change_bps"),
@@ -225,7 +224,7 @@ def first_observation(facts: DataFrame) -> DataFrame:
 def htb_flag_transitions(facts: DataFrame) -> DataFrame:
     """Names that became hard-to-borrow ('flagged') or stopped being so ('cleared')."""
     w = Window.partitionBy("symbol").orderBy("date")
-    rows = distinct_rows(facts, ["hard_to_borrow_flag"])
+    rows = distinct_rows(facts.repartition("symbol"), ["hard_to_borrow_flag"])
     with_prev = rows.withColumns(
         {"_prev_flag": F.lag("hard_to_borrow_flag").over(w), "previous_date": F.lag("date").over(w)}
     )
@@ -377,12 +376,15 @@ def eligibility_changes(eligibility: DataFrame) -> DataFrame:
 def eligibility_change_impact(facts: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Borrow figures of each added or dropped name on the first day of the new list.
 
-    ``date`` is the new list's earliest ``valid_from``; the figures are NULL when the
+    ``date`` is the ``valid_from`` that most of the new list's entries share (the earliest of
+    several), so re-issued entries do not move it; the figures are NULL when the
     name has no fact row that day. Changes are one row per (list, symbol), so the
     join on (symbol, date) cannot multiply fact rows.
     """
     c = F.col
-    starts = eligibility.groupBy("list_name").agg(F.min("valid_from").alias("date"))
+    starts = eligibility.groupBy("list_name", "valid_from").count().groupBy("list_name").agg(
+        F.min_by("valid_from", F.struct(-c("count"), c("valid_from"))).alias("date")
+    )
     changes = eligibility_changes(eligibility).join(starts, "list_name")
     figures = distinct_rows(
         facts, ["borrow_fee_bps", "utilization_pct", "short_eligible", "hard_to_borrow_flag"]
@@ -404,7 +406,7 @@ def htb_streaks(facts: DataFrame) -> DataFrame:
     """
     c = F.col
     flagged = true_or_false(c("hard_to_borrow_flag"))
-    rows = distinct_rows(facts, ["hard_to_borrow_flag"]).where(c("symbol").isNotNull() & c("date").isNotNull())
+    rows = distinct_rows(facts.repartition("symbol"), ["hard_to_borrow_flag"]).where(c("symbol").isNotNull() & c("date").isNotNull())
     rows = rows.withColumn("_flagged", flagged)
     timeline = Window.partitionBy("symbol").orderBy("date")
     same_flag = Window.partitionBy("symbol", "_flagged").orderBy("date")

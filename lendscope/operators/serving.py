@@ -310,30 +310,29 @@ def leaderboards(snap: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def fee_outliers(facts: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+def fee_outliers(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Names whose borrow fee sits far from their sector's fees that day (robust z-score).
 
-    ``robust_z = (fee - median) / (1.4826 * MAD)`` per (date, sector), where the
-    median and the median absolute deviation come from ``percentile_approx`` (a
-    bounded sketch with partial aggregation, so a very large sector never lands in
-    one task). Rows with ``|robust_z| >= threshold`` are returned; a sector whose
-    MAD is 0 has no outliers.
+    ``robust_z = (fee - median) / spread`` per (date, sector), with the exact lower median. The
+    spread is 1.4826 times the median absolute deviation or, where over half of a sector's fees
+    are equal and that is 0, 1.2533 times the mean absolute deviation; both estimate a standard
+    deviation. Rows with ``|robust_z| >= threshold`` are returned.
     """
     c = F.col
     rows = distinct_rows(facts, ["sector", "borrow_fee_bps"]).where(
         c("sector").isNotNull() & c("borrow_fee_bps").isNotNull()
     )
-    medians = rows.groupBy("date", "sector").agg(
-        F.percentile_approx("borrow_fee_bps", 0.5, accuracy).alias("sector_median_fee")
-    )
-    # Medians and spreads have one row per (date, sector), so they are broadcast: the fee
-    # rows are never shuffled by sector, where one large sector could fill a task.
-    deviations = rows.join(F.broadcast(medians), ["date", "sector"]).withColumn(
+    def lower_median(column: str) -> Column:
+        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})")
+
+    medians = rows.groupBy("date", "sector").agg(lower_median("borrow_fee_bps").alias("sector_median_fee"))
+    deviations = rows.join(medians, ["date", "sector"]).withColumn(
         "_dev", F.abs(c("borrow_fee_bps") - c("sector_median_fee"))
     )
-    spread = deviations.groupBy("date", "sector").agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
-    scored = deviations.join(F.broadcast(spread), ["date", "sector"]).withColumn(
-        "robust_z", F.try_divide(c("borrow_fee_bps") - c("sector_median_fee"), F.lit(1.4826) * c("_mad"))
+    spread = deviations.groupBy("date", "sector").agg(lower_median("_dev").alias("_mad"), F.avg("_dev").alias("_mean"))
+    unit = F.when(c("_mad") > 0, F.lit(1.4826) * c("_mad")).otherwise(F.lit(1.2533) * c("_mean"))
+    scored = deviations.join(spread, ["date", "sector"]).withColumn(
+        "robust_z", F.try_divide(c("borrow_fee_bps") - c("sector_median_fee"), unit)
     )
     return scored.where(F.abs(c("robust_z")) >= F.lit(threshold)).select(
         "date", "symbol", "sector", "borrow_fee_bps", "sector_median_fee", "robust_z"

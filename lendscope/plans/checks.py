@@ -215,7 +215,9 @@ def eligibility_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame
 
 ELIGIBILITY_CHANGE_IMPACT_SQL = (
     "WITH changes AS (" + ELIGIBILITY_CHANGES_SQL + """),
-starts AS (SELECT list_name, min(valid_from) AS date FROM eligibility_list GROUP BY list_name),
+starts AS (SELECT list_name, valid_from AS date FROM (
+    SELECT list_name, valid_from, row_number() OVER (PARTITION BY list_name ORDER BY count(*) DESC, valid_from) AS k
+    FROM eligibility_list GROUP BY list_name, valid_from) WHERE k = 1),
 f AS (SELECT DISTINCT date, symbol, borrow_fee_bps, utilization_pct, short_eligible, hard_to_borrow_flag FROM borrow_metrics)
 SELECT c.list_name, c.previous_list, c.symbol, c.change, s.date, f.borrow_fee_bps, f.utilization_pct,
        f.short_eligible, f.hard_to_borrow_flag

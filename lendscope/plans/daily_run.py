@@ -27,7 +27,7 @@ from lendscope.operators.metrics import compute_metrics
 from lendscope.plans.views import create_serving_views, view_row_counts
 from lendscope.session import job_folder
 from lendscope.settings import DEFAULT_SETTINGS, Settings
-from lendscope.sources.io import point_table, read_csv, write_csv, write_text, write_typed_partitioned
+from lendscope.sources.io import export_csv, point_table, write_text, write_typed_partitioned
 from lendscope.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, PANEL_SCHEMA, SECTOR_PRESSURE_SCHEMA
 from lendscope.sources.tables import read_eligibility, read_facts, read_feed
 
@@ -97,31 +97,37 @@ def run_daily(
     """Feed -> clean panel -> fact table -> sector pressure, memo, views and diagnostics.
 
     A rerun on the same input replaces every output. The clean and metrics counts
-    are observed in the stages that write those rows (applied once per task even
-    when tasks are retried); the raw count is a count of the immutable input.
+    are observed in the stages that write those rows, and the raw count in the scan
+    that cleaning reads (applied once per task even when tasks are retried).
     """
-    clean_obs, fact_obs = Observation("clean"), Observation("metrics")
+    raw_obs, clean_obs, fact_obs = Observation("raw"), Observation("clean"), Observation("metrics")
     rows = F.count(F.lit(1)).alias("rows")
 
     # The clean panel leaves cleaning hash-partitioned by symbol; storing it bucketed by
     # symbol (one file per bucket) lets the key check and the metrics read it without
     # shuffling the panel again.
-    panel = clean_feed(feed, settings).observe(clean_obs, rows, F.approx_count_distinct("date").alias("dates"))
+    panel = clean_feed(feed.observe(raw_obs, rows), settings).observe(clean_obs, rows, F.approx_count_distinct("date").alias("dates"))
+    run_id = uuid.uuid4().hex[:12]
     panel_table = f"{table}_clean_panel"
+    new_panel = f"{panel_table}_{run_id}"  # takes the panel's place once the checks have passed
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         panel.write.mode("overwrite").bucketBy(buckets, "symbol").sortBy("symbol", "date")
-        .option("path", f"{root}/clean_panel").saveAsTable(panel_table)
+        .option("path", f"{root}/clean_panels/run-{run_id}").saveAsTable(new_panel)
     )
-    stored_panel = spark.table(panel_table).select(*PANEL_SCHEMA.fieldNames())
+    stored_panel = spark.table(new_panel).select(*PANEL_SCHEMA.fieldNames())
     # The fact table has exactly the panel's keys and rows, so its key checks run on the
     # stored panel, before any fact row is written.
     violations = key_violations(stored_panel, settings)
     if any(violations.values()):
+        spark.sql(f"DROP TABLE {new_panel}")
         raise PublishRejected(violations)
+    spark.sql(f"DROP TABLE IF EXISTS {panel_table}")
+    spark.sql(f"ALTER TABLE {new_panel} RENAME TO {panel_table}")
+    stored_panel = spark.table(panel_table).select(*PANEL_SCHEMA.fieldNames())
 
     facts = compute_metrics(stored_panel, eligibility, settings)
-    staged = f"{root}/versions/run-{uuid.uuid4().hex[:12]}"
+    staged = f"{root}/versions/run-{run_id}"
     # Size the date-partitioned write from the observed number of dates: about one
     # shuffle partition's worth of tasks, split evenly over the dates.
     n_dates = max(1, int(clean_obs.get["dates"]))
@@ -144,7 +150,7 @@ def run_daily(
         f"{root}/diagnostics"
     )
 
-    counts = [("raw", feed.count()), ("clean", int(clean_obs.get["rows"])), ("metrics", int(fact_obs.get["rows"]))]
+    counts = [("raw", int(raw_obs.get["rows"])), ("clean", int(clean_obs.get["rows"])), ("metrics", int(fact_obs.get["rows"]))]
     spark.createDataFrame(counts, "stage string, rows bigint").write.mode("overwrite").parquet(f"{root}/stage_row_counts")
 
     return DailyRun(
@@ -201,14 +207,17 @@ def publish_fact_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 SERVED_TABLE = "served_borrow_metrics"
 
 
-def _serve_input(spark: SparkSession, tables_dir: str) -> None:
-    read_facts(spark, tables_dir).createOrReplaceTempView(SERVED_TABLE)
-    create_serving_views(spark, SERVED_TABLE, temporary=True)
+def serve_facts(spark: SparkSession, facts: DataFrame, table: str = SERVED_TABLE) -> None:
+    """Store ``facts`` as a catalog table and create the dashboard views over it, for every session."""
+    location = job_folder(spark, "serving_views", fresh=True)
+    write_typed_partitioned(facts, location)
+    point_table(spark, table, location)
+    create_serving_views(spark, table)
 
 
 def publish_serving_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the four dashboard views over the fact table; returns each view's row count."""
-    _serve_input(spark, tables_dir)
+    serve_facts(spark, read_facts(spark, tables_dir))
     return view_row_counts(spark)
 
 
@@ -237,9 +246,15 @@ def reconcile_scores(direct: DataFrame, via_view: DataFrame, tolerance: float =
 
 
 def reconcile_sector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Direct sector pressure against the published view: keys, scores and ranks agree."""
-    _serve_input(spark, tables_dir)
-    direct = sectors.sector_pressure(serving.snapshot(read_facts(spark, tables_dir), columns=sectors.SCORE_INPUTS))
+    """Publish the fact table's views, then compare sector pressure computed directly with the view's."""
+    facts = read_facts(spark, tables_dir)
+    serve_facts(spark, facts)
+    return reconcile_published_scores(spark, facts)
+
+
+def reconcile_published_scores(spark: SparkSession, facts: DataFrame) -> DataFrame:
+    """Direct sector pressure of ``facts`` against the view as it is now: keys, scores and ranks agree."""
+    direct = sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS))
     return reconcile_scores(direct, spark.table("v_sector_pressure"))
 
 
@@ -247,9 +262,8 @@ def export_outputs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the fact table and latest sector scores as headered CSV; returns the fact rows read back."""
     facts = read_facts(spark, tables_dir)
     folder = job_folder(spark, "export_outputs_csv")
-    write_csv(facts.orderBy(*serving.export_order("symbol", "date")), f"{folder}/borrow_metrics")
-    write_csv(sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS)), f"{folder}/sector_pressure")
-    return read_csv(spark, f"{folder}/borrow_metrics", FACT_SCHEMA)
+    export_csv(sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS)), f"{folder}/sector_pressure")
+    return export_csv(facts.orderBy(*serving.export_order("symbol", "date")), f"{folder}/borrow_metrics")
 
 
 def _stage_row_counts_sql() -> str:

@@ -391,7 +391,9 @@ FROM (SELECT DISTINCT * FROM borrow_metrics)
 
 def daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day availability (%) and fee (bps) changes against each symbol's previous row."""
-    base = _base_rows(spark, tables_dir, ["date", "symbol", "available_borrow_qty", "borrow_fee_bps"])
+    changed = ["date", "symbol", "available_borrow_qty", "borrow_fee_bps"]
+    # one shuffle serves both the de-duplication and the windows over a symbol's dates
+    base = read_facts(spark, tables_dir).select(*changed).repartition("symbol").dropDuplicates()
     return daily_changes_op(base).select("date", "symbol", "daily_available_change_pct", "daily_fee_change_bps")
 
 
@@ -470,7 +472,7 @@ def compute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lendscope.operators.metrics import compute_metrics as compute_metrics_op
     from lendscope.sources.schemas import FACT_BASE_COLUMNS
 
-    base = read_facts(spark, tables_dir).select(*FACT_BASE_COLUMNS).dropDuplicates()
+    base = read_facts(spark, tables_dir).select(*FACT_BASE_COLUMNS).repartition("symbol").dropDuplicates()
     return compute_metrics_op(base, read_eligibility(spark, tables_dir))
 
 
@@ -528,9 +530,10 @@ WITH r AS (SELECT DISTINCT date, symbol, sector, borrow_fee_bps FROM borrow_metr
 m AS (SELECT date, sector, quantile_disc(borrow_fee_bps, 0.5) AS sector_median_fee FROM r GROUP BY date, sector),
 d AS (SELECT r.*, m.sector_median_fee, abs(r.borrow_fee_bps - m.sector_median_fee) AS dev
       FROM r JOIN m USING (date, sector)),
-mad AS (SELECT date, sector, quantile_disc(dev, 0.5) AS mad FROM d GROUP BY date, sector),
+mad AS (SELECT date, sector, quantile_disc(dev, 0.5) AS mad, avg(dev) AS mean_dev FROM d GROUP BY date, sector),
 z AS (SELECT d.date, d.symbol, d.sector, d.borrow_fee_bps, d.sector_median_fee,
-             CASE WHEN mad.mad <> 0 THEN (d.borrow_fee_bps - d.sector_median_fee) / (1.4826 * mad.mad) END AS robust_z
+             CASE WHEN mad.mean_dev > 0 THEN (d.borrow_fee_bps - d.sector_median_fee)
+               / (CASE WHEN mad.mad > 0 THEN 1.4826 * mad.mad ELSE 1.2533 * mad.mean_dev END) END AS robust_z
       FROM d JOIN mad USING (date, sector))
 SELECT * FROM z WHERE abs(robust_z) >= 3.5
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from lendscope.__main__ import main
+from lendscope.__main__ import _params, main
 from lendscope.plans import facts
 from tests.helpers import canonical
 
@@ -22,3 +22,8 @@ def test_job_command_passes_parameters(spark, data_dir, scratch):
     main(["job", "facts.leaderboards", "--tables", tables, "--out", out, "--param", "k=2"])
     ranks = {r["rank"] for r in spark.read.parquet(out).collect()}
     assert ranks == {1, 2}
+
+
+def test_a_text_parameter_stays_text_even_if_it_looks_like_a_number():
+    assert _params(facts.stock_history, ["symbol=700"]) == {"symbol": "700"}
+    assert _params(facts.leaderboards, ["k=2"]) == {"k": 2}

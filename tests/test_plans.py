@@ -50,7 +50,7 @@ def test_snapshot_filter_reaches_the_scan(spark, data_dir):
 
 def test_single_column_jobs_read_only_their_columns(spark, data_dir):
     plan = _plan(facts.htb_trend(spark, os.path.join(data_dir, "sf0.01")))
-    assert "ReadSchema: struct<date:date,hard_to_borrow_flag:boolean" in plan or "ReadSchema" in plan
+    assert "ReadSchema: struct<date:date,symbol:string,hard_to_borrow_flag:boolean>" in plan
 
 
 def test_metrics_over_the_bucketed_panel_do_not_shuffle_it(spark, data_dir, scratch):

@@ -7,13 +7,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendscope.operators.sectors import sector_pressure
 from lendscope.operators.serving import snapshot
 from lendscope.plans import daily_run
 from lendscope.plans.daily_run import PublishRejected, publish_fact_table, reconcile_scores
-from lendscope.plans.views import create_serving_views
-from lendscope.sources.io import read_csv, write_csv
+from lendscope.plans.views import VIEW_NAMES, create_serving_views
+from lendscope.sources.io import export_csv, read_csv, text_column_types, write_csv
 from lendscope.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
 from lendscope.sources.tables import read_facts
 from tests.helpers import canonical
@@ -117,3 +118,21 @@ def test_daily_run_outputs_agree_and_rerun_replaces_them(spark, data_dir, scratc
     top = again.sector_pressure.orderBy(F.round("sector_pressure_score", 9).desc(), "sector").first()
     assert figures["date"] == latest and figures["top_sector"] == top["sector"]
     assert figures["top_sector"] in again.memo.collect()[0]["memo"]
+
+
+def test_csv_keeps_outer_spaces_and_tells_empty_text_from_null(spark, scratch):
+    df = spark.createDataFrame([(1, "AB "), (2, " AB"), (3, ""), (4, None)], "k int, text string")
+    assert canonical(export_csv(df, os.path.join(scratch, "texts")).collect()) == canonical(df.collect())
+
+
+def test_jdbc_text_types_parse_and_name_only_texts(spark):
+    parsed = T.StructType.fromDDL(text_column_types(FACT_SCHEMA))
+    assert parsed.fieldNames() == [f.name for f in FACT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+
+
+def test_a_wrong_published_view_is_reported(spark, data_dir):
+    facts = read_facts(spark, os.path.join(data_dir, "sf0.001"))
+    daily_run.serve_facts(spark, facts.withColumn("borrow_fee_bps", -F.col("borrow_fee_bps")))
+    assert not all(r["ok"] for r in daily_run.reconcile_published_scores(spark, facts).collect())
+    other = spark.newSession()
+    assert all(other.table(v).count() >= 0 for v in VIEW_NAMES)
