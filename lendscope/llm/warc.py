@@ -203,7 +203,7 @@ def write_warc(
             for row in batch.to_pylist():
                 if out is None:
                     store.create_dir(root, recursive=True)
-                    out = store.open_output_stream(f"{root}/{name}")
+                    out = store.open_output_stream(f"{root}/{name}", compression=None)
                 out.write(record(row["page_id"], row["url"], row["at"], row["payload"].encode(), row["refers_to"]))
         if out is not None:
             out.close()
@@ -220,7 +220,7 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
-                with store.open_input_stream(f"{root}/{name}") as data:
+                with store.open_input_stream(f"{root}/{name}", compression=None) as data:
                     captures = sorted(read_captures(data, name), key=order_of)
                 yield pa.RecordBatch.from_pydict(
                     {"run": [_write_run(runs_folder, captures)], "keys": [[c["url_key"] for c in captures[::BATCH_ROWS]]]})
