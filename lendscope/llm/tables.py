@@ -40,6 +40,14 @@ def hex_sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def one_task_per_row(rows: DataFrame, column: str) -> DataFrame:
+    """Spread a small stored table of work items (files, key ranges) over as many tasks as it has rows.
+
+    A given number of partitions stands; otherwise Spark would merge such tiny ones into one task.
+    """
+    return rows.repartition(max(rows.count(), 1), column)
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the calling program did."""
     environment = spark.sparkContext.environment

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.bpe import TEXTS_AT_ONCE, Encoder
-from lendscope.llm.tables import id_and_text, map_batches, stored
+from lendscope.llm.tables import id_and_text, map_batches, one_task_per_row, stored
 
 HEAD, TAIL, INDEX_ENTRY = "<QI", "<I", "<qQ"
 MANIFEST = "file string, width int, first_doc long, n_docs long, n_tokens long"
@@ -125,7 +125,7 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     placed = manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return map_batches(placed.repartition("file"), read, "doc_id long, start long, ids array<int>")
+    return map_batches(one_task_per_row(placed, "file"), read, "doc_id long, start long, ids array<int>")
 
 
 def _documents(store: fs.FileSystem, name: str, width: int, start: int) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import map_batches, run_folder, stored
+from lendscope.llm.tables import map_batches, one_task_per_row, run_folder, stored
 
 FAN_IN = 32  # runs merged at once
 BATCH_ROWS = 500  # rows of a run in memory at a time
@@ -232,13 +232,13 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"run": [merged]})
 
     files = spark.read.schema("file string").parquet(f"{folder}/files")
-    first = stored(map_batches(files.repartition("file"), index, "run string, keys array<string>"), f"{runs_folder}/runs-0")
+    first = stored(map_batches(one_task_per_row(files, "file"), index, "run string, keys array<string>"), f"{runs_folder}/runs-0")
     runs, level = first.select("run"), 0
     while (count := runs.count()) > FAN_IN:
         level += 1
         group = F.pmod(F.xxhash64("run"), F.lit(2 * count // FAN_IN)).alias("group")
         groups = runs.groupBy(group).agg(F.collect_list("run").alias("names")).select("names")
-        runs = stored(map_batches(groups.repartition("names"), merge_group, "run string"), f"{runs_folder}/runs-{level}")
+        runs = stored(map_batches(one_task_per_row(groups, "names"), merge_group, "run string"), f"{runs_folder}/runs-{level}")
     names = [r.run for r in runs.collect()]
 
     def merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,8 +248,9 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
                 while rows := list(islice(merged, BATCH_ROWS)):
                     yield pa.RecordBatch.from_pylist(rows, CAPTURE)
 
-    ranges = _key_ranges(first.select(F.explode("keys").alias("key")), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return map_batches(stored(ranges, f"{runs_folder}/ranges").repartitionByRange("part"), merge_range, CAPTURE_COLUMNS)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _key_ranges(first.select(F.explode("keys").alias("key")), parts)
+    return map_batches(stored(ranges, f"{runs_folder}/ranges").repartitionByRange(parts, "part"), merge_range, CAPTURE_COLUMNS)
 
 
 def _key_ranges(keys: DataFrame, parts: int) -> DataFrame:
