@@ -9,6 +9,7 @@ counts only if it also shares enough word pairs with a template of the predicted
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -65,9 +66,14 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _with_terms(paragraphs: DataFrame) -> DataFrame:
-    words = paragraphs.withColumn("words", _words(F.col("paragraph"))).where("size(words) > 0")
-    return words.withColumn("pairs", _pairs(F.col("words"))).withColumn("terms", F.concat("words", "pairs"))
+    terms = _once(_words(F.col("paragraph")), lambda words: F.concat(words, _pairs(words)))
+    return paragraphs.where("trim(paragraph) != ''").withColumn("terms", terms)
 
 
 def _template_pieces(spark: SparkSession) -> DataFrame:
@@ -87,7 +93,7 @@ def train_classifier(docs: DataFrame, folder: str) -> tuple[PipelineModel, float
     some = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PARAGRAPHS // 10)
     ordinary = some.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) != ''")
     ordinary = _with_terms(ordinary.distinct().orderBy(F.xxhash64("paragraph")).limit(SAMPLE_PARAGRAPHS))
-    ordinary = ordinary.where(F.greatest(*(_overlap(f) for f in TEMPLATES)) < SHARED_PAIRS)
+    ordinary = ordinary.where(_template_match(list(TEMPLATES)) < SHARED_PAIRS)
     ordinary = stored(ordinary.select("terms", (F.pmod(F.hash("paragraph"), F.lit(2)) == 0).alias("trains")), f"{folder}/ordinary")
     training = _with_terms(_template_pieces(spark)).select("label", "terms").union(
         ordinary.where("trains").select(F.lit(0.0), "terms"))
@@ -104,14 +110,20 @@ def _certainty(predicted: DataFrame) -> DataFrame:
     return predicted.withColumn("certainty", F.lit(1.0) - vector_to_array("probability")[0])
 
 
-def _overlap(family: str) -> Column:
-    """Largest share of word pairs common to the paragraph and a template of the family."""
+def _template_match(families: list[str]) -> Column:
+    """Largest share of word pairs common to the paragraph and a template of these families."""
+    texts = [t for family in families for t in TEMPLATES[family]]
+    distinct = _once(_words(F.col("paragraph")), lambda words: F.array_distinct(_pairs(words)))
+    return _once(distinct, lambda pairs: _overlap(pairs, texts))
+
+
+def _overlap(pairs: Column, texts: list[str]) -> Column:
     shares = []
-    for template in TEMPLATES[family]:
+    for template in texts:
         words = re.findall(r"[^\W_]+", template.lower())
         theirs = sorted({f"{a} {b}" for a, b in pairwise(words)})
-        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, theirs))))
-        shares.append(common / F.least(F.size(F.array_distinct("pairs")), F.lit(len(theirs))))
+        common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, theirs))))
+        shares.append(F.try_divide(common, F.least(F.size(pairs), F.lit(len(theirs)))))
     return F.coalesce(F.greatest(*shares, F.lit(0.0)), F.lit(0.0))
 
 
@@ -123,7 +135,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph"))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
     found = _certainty(model.transform(_with_terms(lines))).where((F.col("prediction") > 0) & (F.col("certainty") >= least))
-    match = F.coalesce(*(F.when(F.col("family") == f, _overlap(f)) for f in TEMPLATES))
+    match = F.coalesce(*(F.when(F.col("family") == f, _template_match([f])) for f in TEMPLATES))
     return (
         found.withColumn("family", family).withColumn("template_match", match)
         .where(F.col("template_match") >= SHARED_PAIRS)
