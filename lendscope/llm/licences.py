@@ -71,9 +71,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _with_fixed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column behind a generator, so that filters and later columns read it and never compute it anew."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _with_terms(paragraphs: DataFrame) -> DataFrame:
     terms = _once(_words(F.col("paragraph")), lambda words: F.concat(words, _pairs(words)))
-    return paragraphs.where("trim(paragraph) != ''").withColumn("terms", terms)
+    return _with_fixed(paragraphs.where("trim(paragraph) != ''"), "terms", terms)
 
 
 def _template_pieces(spark: SparkSession) -> DataFrame:
@@ -101,13 +106,17 @@ def train_classifier(docs: DataFrame, folder: str) -> tuple[PipelineModel, float
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
         LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30),
     ]).fit(stored(training, f"{folder}/training"))
-    sure = _certainty(model.transform(ordinary.where("not trains")))
+    sure = _classified(model, ordinary.where("not trains"))
     passed = sure.agg(F.percentile("certainty", F.lit(1 - FALSE_ALARMS))).first()[0]
     return model, min(max(passed or 0.0, 0.5), 0.9)
 
 
-def _certainty(predicted: DataFrame) -> DataFrame:
-    return predicted.withColumn("certainty", F.lit(1.0) - vector_to_array("probability")[0])
+def _classified(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
+    """Adds the likeliest ``family`` and the ``certainty`` that the paragraph states a licence at all."""
+    scored = _with_fixed(model.transform(paragraphs), "shares", vector_to_array("probability"))
+    likeliest = F.array_position("shares", F.array_max("shares")).cast("int")
+    return scored.withColumns({
+        "family": F.element_at(F.array(*map(F.lit, FAMILIES)), likeliest), "certainty": F.lit(1.0) - F.col("shares")[0]})
 
 
 def _template_match(families: list[str]) -> Column:
@@ -133,11 +142,10 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     docs = id_and_text(docs, id_col, text_col)
     model, least = train_classifier(docs, run_folder(docs.sparkSession, "licences"))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph"))
-    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
-    found = _certainty(model.transform(_with_terms(lines))).where((F.col("prediction") > 0) & (F.col("certainty") >= least))
+    found = _classified(model, _with_terms(lines)).where((F.col("family") != UNKNOWN) & (F.col("certainty") >= least))
     match = F.coalesce(*(F.when(F.col("family") == f, _template_match([f])) for f in TEMPLATES))
     return (
-        found.withColumn("family", family).withColumn("template_match", match)
+        found.withColumn("template_match", match)
         .where(F.col("template_match") >= SHARED_PAIRS)
         .select("doc_id", F.col("number").alias("paragraph"), "family", F.col("certainty").alias("probability"), "template_match")
     )
