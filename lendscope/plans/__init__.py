@@ -7,7 +7,7 @@ Modules:
     feed        cleaning and feed diagnostics over the raw feed
     daily_run   the whole daily run and its publishing, serving-view and export jobs
     views       the four dashboard views, generated from the settings
-    incremental merging late feed records into symbol-bucketed state
+    incremental merging late feed records into the date-partitioned table
 
 Constants ending in ``_SQL`` state, in DuckDB SQL over the same tables, what
 the job beside them returns; the tests compare the two.

@@ -6,9 +6,6 @@ import datetime as dt
 
 from lendscope.operators.quality import eligibility_change_impact, htb_flag_transitions
 from lendscope.operators.serving import fee_outliers
-from lendscope.plans.incremental import merge_feed_batch, read_clean_panel
-from lendscope.sources.schemas import PANEL_COLUMNS
-from lendscope.sources.tables import read_feed
 
 D1, D2, D3 = dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 5)
 
@@ -37,11 +34,3 @@ def test_flag_transitions_compare_with_the_previous_row(spark):
     rows = [(D1, "AAA", False), (D2, "AAA", True), (D3, "AAA", True), (D1, "BBB", True), (D3, "BBB", False)]
     facts = spark.createDataFrame(rows + rows[:1], "date date, symbol string, hard_to_borrow_flag boolean")
     assert {(r.symbol, r.date) for r in htb_flag_transitions(facts).collect()} == {("AAA", D2), ("BBB", D3)}
-
-
-def test_a_merge_keeps_the_bucket_count_that_the_state_began_with(spark, data_dir, scratch):
-    feed = read_feed(spark, f"{data_dir}/sf0.001").select(*PANEL_COLUMNS)
-    merge_feed_batch(spark, feed, scratch, n_buckets=4)
-    before = read_clean_panel(spark, scratch).count()
-    merge_feed_batch(spark, feed.limit(3), scratch, n_buckets=8)
-    assert read_clean_panel(spark, scratch).count() == before
