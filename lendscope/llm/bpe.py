@@ -30,7 +30,7 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 BEYOND = re.compile("[^\u0000-՗ -⁯]")
 #: Within three white-space characters a space need not start a word.
 INNER_SPACE = re.compile(r"\s \s|\s \Z")
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 300_000  # a worker's memory: some 250 bytes for each of these
 PIECES_REMEMBERED = 300_000
 TEXTS_AT_ONCE = 512
 LONG_WORD = 64
@@ -195,13 +195,17 @@ class Encoder:
         finally:
             gc.enable()
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with a space before it."""
+        return self._encode_all([" " + p for p in pieces])
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         for memory, most in ((self.words, WORDS_REMEMBERED), (self.pieces, PIECES_REMEMBERED)):
             if len(memory) > most:
                 memory.clear()
         cut = [None if self.special.search(t) or INNER_SPACE.search(t) else t.split(" ") for t in texts]
         new = list({p for pieces in cut if pieces for p in pieces[1:]} - self.pieces.keys())
-        self.pieces.update(zip(new, self._encode_all([" " + p for p in new])))
+        self.pieces.update(zip(new, self.encode_pieces(new)))
         heads = self._encode_all([pieces[0] if pieces else "" for pieces in cut])
         return [
             head + b"".join(map(self.pieces.__getitem__, pieces[1:])) if pieces else self._with_special(text)

@@ -12,6 +12,7 @@ after an executor was lost leaves nothing wrong behind.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -32,7 +33,25 @@ MANIFEST = "file string, width int, first_doc long, n_docs long, n_tokens long"
 
 
 class LibraryEncoder(Encoder):
-    """Whole texts to ids, with the tokenizers library encoding each new word."""
+    """Whole texts to ids, with the tokenizers library encoding the new pieces of a batch as one text."""
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use every core already; more threads take memory
+        super().__init__(path)
+        self.opens_piece = np.array([token.startswith(b" ") for token in self.vocabulary.bytes_of])
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        plain = [p for p in pieces if p and p.isprintable()]  # white space could join its neighbour's
+        text = " " + " ".join(plain) if plain else ""
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self.opens_piece[ids])
+        if len(starts) != len(plain):
+            return super().encode_pieces(pieces)
+        data, edges = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+        known = {p: data[a:b] for p, a, b in zip(plain, edges, edges[1:])}
+        others = [p for p in pieces if p not in known]
+        known.update(zip(others, super().encode_pieces(others)))
+        return [known[p] for p in pieces]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
