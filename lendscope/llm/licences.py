@@ -1,15 +1,16 @@
 """Licence statements in documents, found by a trained paragraph classifier. DataFrame functions only.
 
-Logistic regression over hashed word 1- and 2-grams tells licence families and ordinary text apart.
-It is trained on pieces of the templates below and on a bounded sample of the corpus's own
-paragraphs. How sure it must be is calibrated on further paragraphs of the sample. A paragraph
-counts only if it also shares enough word pairs with a template of the predicted family.
+Logistic regression over hashed word 1- and 2-grams tells licence families, other licences and
+ordinary text apart. It is trained on pieces of the templates below, on short forms made of licence
+names, and on a bounded sample of the corpus's own paragraphs. How sure it must be is calibrated on
+further paragraphs of the sample. A paragraph counts only if it also shares enough word pairs with
+a template of the predicted family.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +25,8 @@ from lendscope.llm.tables import id_and_text, run_folder, stored
 SAMPLE_PARAGRAPHS = 20_000  # ordinary paragraphs, at most, to train and calibrate on
 FALSE_ALARMS = 0.001  # share of ordinary paragraphs that may pass the calibrated probability
 SHARED_PAIRS = 0.5  # of the paragraph's or the template's word pairs, whichever are fewer
-UNKNOWN = "unknown"
+ORDINARY = "ordinary"  # text that states no licence
+UNKNOWN = "unknown"  # a licence of none of the families
 #: Usual wordings of licence notices, by family.
 TEMPLATES = {
     "MIT": [
@@ -55,11 +57,37 @@ TEMPLATES = {
     ],
     "reserved": ["All rights reserved.", "No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
-FAMILIES = [UNKNOWN, *TEMPLATES]
+#: Names that the short forms below are made of. The GPL family includes the LGPL and AGPL.
+NAMES = {
+    "MIT": ["MIT", "Expat"],
+    "Apache": ["Apache", "Apache-2.0"],
+    "GPL": ["GPL", "GPLv2", "GPLv3", "GPL-3.0-or-later", "LGPL", "LGPL-2.1", "LGPLv3", "AGPL", "AGPLv3", "GNU", "GNU General Public"],
+    "BSD": ["BSD", "BSD-2-Clause", "BSD-3-Clause"],
+    "MPL": ["MPL", "MPL-2.0", "Mozilla Public"],
+    "CC BY": ["CC BY", "CC-BY-4.0", "Creative Commons Attribution"],
+    "CC BY-NC": ["CC BY-NC", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial"],
+    "CC BY-SA": ["CC BY-SA", "CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike"],
+    UNKNOWN: [
+        "", "Eclipse Public", "EPL-2.0", "ISC", "zlib", "Boost Software", "BSL-1.0", "Artistic", "Unlicense", "EUPL-1.2", "WTFPL",
+        "CDDL-1.0", "SIL Open Font", "OFL-1.1", "ODbL", "CC0-1.0", "CC BY-ND", "CC BY-NC-SA", "CC BY-NC-ND", "Python Software Foundation",
+        "Microsoft Public", "proprietary", "commercial",
+    ],
+}
+SHORT_FORMS = [
+    "SPDX-License-Identifier: {}", "License: {}", "{} license", "{} licensed", "Licensed under {}", "Licensed under the {} license",
+    "Released under the {} license", "Available under the {} license", "Distributed under the terms of the {} license",
+]
+#: Sentences that speak of licences and state none.
+OTHER_USES = [
+    "You need a driving license.", "He lost his license.", "The shop is licensed to sell alcohol.", "A fishing license costs ten euros.",
+    "The license fee was raised.", "Ask a licensed electrician.",
+]
+NAMED_FIRST = r"(?i)^\W*licen[sc]e\s*:\s*\w"  # a line "License: X" states a licence, whatever X is
+FAMILIES = [ORDINARY, *TEMPLATES, UNKNOWN]
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _pairs(words: Column) -> Column:
@@ -81,15 +109,29 @@ def _with_terms(paragraphs: DataFrame) -> DataFrame:
     return _with_fixed(paragraphs.where("trim(paragraph) != ''"), "terms", terms)
 
 
+def _plain_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _short_forms(family: str) -> list[str]:
+    return [form.format(name) for name in NAMES.get(family, []) for form in SHORT_FORMS if name or len(_plain_words(form)) > 1]
+
+
 def _template_pieces(spark: SparkSession) -> DataFrame:
-    """Each template whole, and without each stretch of up to a third of its words."""
-    rows = [(float(FAMILIES.index(f)), t) for f, texts in TEMPLATES.items() for t in texts]
-    templates = spark.createDataFrame(rows, "label double, paragraph string").withColumn("w", F.split("paragraph", " "))
-    n = F.size("w")
-    cuts = templates.withColumn("at", F.explode(F.sequence(F.lit(1), n))).withColumn(
-        "cut", F.explode(F.sequence(F.lit(0), F.floor(n / 3).cast("int"))))
-    rest = F.concat(F.slice("w", 1, F.col("at") - 1), F.slice("w", F.col("at") + F.col("cut"), n))
-    return cuts.select("label", F.array_join(rest, " ").alias("paragraph"))
+    """Short forms, and each template whole and without each stretch of up to a third of its words.
+
+    A piece that lost the licence's name could be of any licence."""
+    rows = [(ORDINARY, text) for text in OTHER_USES]
+    for family in FAMILIES[1:]:
+        rows += [(family, text) for text in _short_forms(family)]
+        names = {_plain_words(name)[0] for name in NAMES.get(family, []) if name}
+        for template in TEMPLATES.get(family, []):
+            words, named = template.split(), names & set(_plain_words(template))
+            for at in range(len(words)):
+                for cut in range(len(words) // 3 + 1):
+                    piece = " ".join(words[:at] + words[at + cut:])
+                    rows.append((family if not named or names & set(_plain_words(piece)) else UNKNOWN, piece))
+    return spark.createDataFrame([(float(FAMILIES.index(f)), text) for f, text in rows], "label double, paragraph string")
 
 
 def train_classifier(docs: DataFrame, folder: str) -> tuple[PipelineModel, float]:
@@ -98,7 +140,7 @@ def train_classifier(docs: DataFrame, folder: str) -> tuple[PipelineModel, float
     some = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PARAGRAPHS // 10)
     ordinary = some.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) != ''")
     ordinary = _with_terms(ordinary.distinct().orderBy(F.xxhash64("paragraph")).limit(SAMPLE_PARAGRAPHS))
-    ordinary = ordinary.where(_template_match(list(TEMPLATES)) < SHARED_PAIRS)
+    ordinary = ordinary.where(_template_match(FAMILIES[1:]) < SHARED_PAIRS)
     ordinary = stored(ordinary.select("terms", (F.pmod(F.hash("paragraph"), F.lit(2)) == 0).alias("trains")), f"{folder}/ordinary")
     training = _with_terms(_template_pieces(spark)).select("label", "terms").union(
         ordinary.where("trains").select(F.lit(0.0), "terms"))
@@ -120,30 +162,38 @@ def _classified(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
 
 
 def _template_match(families: list[str]) -> Column:
-    """Largest share of word pairs common to the paragraph and a template of these families."""
-    texts = [t for family in families for t in TEMPLATES[family]]
+    """Largest share of word pairs common to the paragraph and a template or short form of these families."""
+    texts = [t for family in families for t in (*TEMPLATES.get(family, []), *_short_forms(family))]
+    theirs = {tuple(sorted({f"{a} {b}" for a, b in pairwise(_plain_words(t))})) for t in texts}
     distinct = _once(_words(F.col("paragraph")), lambda words: F.array_distinct(_pairs(words)))
-    return _once(distinct, lambda pairs: _overlap(pairs, texts))
+    share = _once(distinct, lambda pairs: _overlap(pairs, sorted(theirs - {()})))
+    return F.when(F.col("paragraph").rlike(NAMED_FIRST), 1.0).otherwise(share) if UNKNOWN in families else share
+
+
+def _overlap(pairs: Column, templates: list[tuple[str, ...]]) -> Column:
+    def listed(values: Iterable[str]) -> str:
+        return f"array({', '.join(values)})"
+
+    def quoted(template: Iterable[str]) -> str:
+        return listed(f"'{pair}'" for pair in template)
 
+    def share(template: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(pairs, template)), F.least(F.size(pairs), F.size(template)))
 
-def _overlap(pairs: Column, texts: list[str]) -> Column:
-    shares = []
-    for template in texts:
-        words = re.findall(r"[^\W_]+", template.lower())
-        theirs = sorted({f"{a} {b}" for a, b in pairwise(words)})
-        common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, theirs))))
-        shares.append(F.try_divide(common, F.least(F.size(pairs), F.lit(len(theirs)))))
-    return F.coalesce(F.greatest(*shares, F.lit(0.0)), F.lit(0.0))
+    any_shared = F.arrays_overlap(pairs, F.expr(quoted(sorted({pair for t in templates for pair in t}))))
+    shares = F.transform(F.expr(listed(map(quoted, templates))), share)
+    return F.when(any_shared, F.array_max(shares)).otherwise(0.0)
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row per paragraph (line) that states a licence: ``doc_id``, ``paragraph`` (its number from 0),
-    ``family``, ``probability`` and ``template_match``. Null and empty texts have no paragraphs."""
+    ``family``, ``probability`` and ``template_match``. The family of any other licence is ``unknown``.
+    Null and empty texts have no paragraphs."""
     docs = id_and_text(docs, id_col, text_col)
     model, least = train_classifier(docs, run_folder(docs.sparkSession, "licences"))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph"))
-    found = _classified(model, _with_terms(lines)).where((F.col("family") != UNKNOWN) & (F.col("certainty") >= least))
-    match = F.coalesce(*(F.when(F.col("family") == f, _template_match([f])) for f in TEMPLATES))
+    found = _classified(model, _with_terms(lines)).where((F.col("family") != ORDINARY) & (F.col("certainty") >= least))
+    match = F.coalesce(*(F.when(F.col("family") == f, _template_match([f])) for f in FAMILIES[1:]))
     return (
         found.withColumn("template_match", match)
         .where(F.col("template_match") >= SHARED_PAIRS)

@@ -32,3 +32,17 @@ def test_licence_lines_are_found_and_ordinary_text_is_not(spark, docs):
          (1002, None)], "doc_id long, text string")
     found = find_licences(docs.select("doc_id", "text").union(notices)).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1000, 1, "MIT"), (1001, 0, "Apache")]
+
+
+def test_licence_notices_in_other_words_are_found(spark, docs):
+    notices = {  # made up for the test
+        "SPDX-License-Identifier: MIT": "MIT", "License: MIT": "MIT", "This project is MIT licensed.": "MIT",
+        "The code is available under the BSD license.": "BSD", "# SPDX-License-Identifier: GPL-2.0-only": "GPL",
+        "Published under the Apache licence 2.0": "Apache", "Licensed under the Eclipse Public License 2.0.": "unknown",
+        "Licensed under the Acme Widget License 1.0.": "unknown", "License: Acme-1.0": "unknown",
+        "This work is licensed under the Acme License, version 3.": "unknown",
+        "Mit der Zeit": None, "She renewed her driving license in May.": None, "He studied at MIT.": None,
+    }
+    rows = spark.createDataFrame([(1000 + k, text) for k, text in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id - 1000: r.family for r in find_licences(docs.select("doc_id", "text").union(rows)).collect()}
+    assert {text: found.get(k) for k, text in enumerate(notices)} == notices
