@@ -14,6 +14,7 @@ from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.near_dedup import near_duplicates
 from lendscope.llm.substring_dedup import without_repeated_passages
 from lendscope.llm.tables import corpus_table, run_folder, stored
+from lendscope.operators.faults import number_in_order
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,10 +23,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return model.scored(docs).where(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """Rows that share both id and text become one; different texts that share an id are all kept.
+
+    The smallest of those texts keeps the id. The others are numbered on from the table's largest id,
+    in order of id and text, so that a rerun gives every text the same id. Rows without an id stay.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    texts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    smallest = texts.groupBy("doc_id").agg(F.min(F.struct("text")).alias("smallest"))
+    texts = texts.join(smallest, "doc_id").withColumn("keeps_id", F.col("text").eqNullSafe(F.col("smallest.text")))
+    others = number_in_order(texts.where("not keeps_id").select("doc_id", "text", "row"), ["doc_id", "text"], "number")
+    new_id = (F.lit(docs.agg(F.max("doc_id")).first()[0]) + F.col("number")).cast(docs.schema["doc_id"].dataType)
+    others = others.select(*(new_id.alias(c) if c == "doc_id" else F.col("row")[c].alias(c) for c in docs.columns))
+    alone = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return alone.union(texts.where("keeps_id").select("row.*")).union(others)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, once."""
-    if docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").limit(1).count():
-        docs = docs.where("doc_id is null").union(docs.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    docs = with_unique_ids(docs)
     copies = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
