@@ -1,4 +1,4 @@
-"""Passages that occur more than once: winnowed seeds are joined, then extended word by word.
+"""Passages that occur more than once: winnowed seeds are joined, then the windows around them compared.
 
 A seed is the smallest hash among neighbouring word 6-grams. Every window of 20 words contains
 one, chosen by the window's words alone, so equal windows always share their seed. Only windows
