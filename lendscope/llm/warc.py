@@ -3,7 +3,8 @@
 Writing tasks each produce one gzip-compressed WARC file. A payload that another capture already
 holds is stored as a revisit record that refers to it. Reading tasks parse the files back and
 leave a run each: the file's captures sorted by URL key and time. Runs are merged with a loser
-tree, a bounded number at a time; the last merge is split by key range over many tasks.
+tree, a bounded number at a time; the last merge is split into ranges of that order over many
+tasks, so that the captures of one URL can be merged by several.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.tables import map_batches, one_task_per_row, run_folder, stored
@@ -34,6 +35,8 @@ CAPTURE = pa.schema([
     ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("file", pa.string()),
     ("offset", pa.int64()),
 ])
+Place = tuple[str, str, int]  # of a capture in the history: URL key, time and page id
+PLACE = "struct<url_key: string, captured_at: string, page_id: long>"
 CAPTURE_COLUMNS = (
     "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, "
     "refers_to long, file string, offset long"
@@ -115,7 +118,7 @@ def read_captures(data: io.BufferedIOBase, file: str) -> Iterator[dict]:
         }
 
 
-def order_of(capture: dict) -> tuple[str, str, int]:
+def order_of(capture: dict) -> Place:
     return capture["url_key"], capture["captured_at"], capture["page_id"]
 
 
@@ -160,20 +163,20 @@ def _write_run(folder: str, rows: Iterable[dict]) -> str:
     return name
 
 
-def read_run(folder: str, name: str, low: str | None = None, high: str | None = None) -> Iterator[dict]:
-    """Rows of a run with ``low <= url_key < high``; batches before the range are skipped by bisection."""
+def read_run(folder: str, name: str, low: Place | None = None, high: Place | None = None) -> Iterator[dict]:
+    """Rows of a run with ``low <= order_of(row) < high``; batches before the range are skipped by bisection."""
     store, root = fs.FileSystem.from_uri(folder)
     with store.open_input_file(f"{root}/{name}") as file:
         run = pa.ipc.open_file(file)
         first = 0
         if low is not None:
             starts = range(run.num_record_batches)
-            first = max(0, bisect.bisect_left(starts, low, key=lambda k: run.get_batch(k).column(0)[0].as_py()) - 1)
+            first = max(0, bisect.bisect_left(starts, low, key=lambda k: order_of(run.get_batch(k).slice(0, 1).to_pylist()[0])) - 1)
         for k in range(first, run.num_record_batches):
             for row in run.get_batch(k).to_pylist():
-                if high is not None and row["url_key"] >= high:
+                if high is not None and order_of(row) >= high:
                     return
-                if low is None or row["url_key"] >= low:
+                if low is None or order_of(row) >= low:
                     yield row
 
 
@@ -222,8 +225,8 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
             for name in batch.column(0).to_pylist():
                 with store.open_input_stream(f"{root}/{name}", compression=None) as data:
                     captures = sorted(read_captures(data, name), key=order_of)
-                yield pa.RecordBatch.from_pydict(
-                    {"run": [_write_run(runs_folder, captures)], "keys": [[c["url_key"] for c in captures[::BATCH_ROWS]]]})
+                places = pa.array([captures[::BATCH_ROWS]], pa.list_(pa.struct([CAPTURE.field(k) for k in range(3)])))
+                yield pa.RecordBatch.from_pydict({"run": [_write_run(runs_folder, captures)], "places": places})
 
     def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +235,7 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"run": [merged]})
 
     files = spark.read.schema("file string").parquet(f"{folder}/files")
-    first = stored(map_batches(one_task_per_row(files, "file"), index, "run string, keys array<string>"), f"{runs_folder}/runs-0")
+    first = stored(map_batches(one_task_per_row(files, "file"), index, f"run string, places array<{PLACE}>"), f"{runs_folder}/runs-0")
     runs, level = first.select("run"), 0
     while (count := runs.count()) > FAN_IN:
         level += 1
@@ -244,19 +247,19 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
     def merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                merged = merge_sorted([read_run(runs_folder, n, row["low"], row["high"]) for n in names])
+                low, high = (row[end] and order_of(row[end]) for end in ("low", "high"))
+                merged = merge_sorted([read_run(runs_folder, n, low, high) for n in names])
                 while rows := list(islice(merged, BATCH_ROWS)):
                     yield pa.RecordBatch.from_pylist(rows, CAPTURE)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = _key_ranges(first.select(F.explode("keys").alias("key")), parts)
+    ranges = _ranges(first.select(F.inline("places")), parts)
     return map_batches(stored(ranges, f"{runs_folder}/ranges").repartitionByRange(parts, "part"), merge_range, CAPTURE_COLUMNS)
 
 
-def _key_ranges(keys: DataFrame, parts: int) -> DataFrame:
-    """``(part, low, high)``: at most ``parts`` key ranges with about as many captures each."""
-    part = F.ntile(parts).over(Window.orderBy("key"))  # one key in BATCH_ROWS captures
-    lows = keys.withColumn("part", part).groupBy("part").agg(F.min("key").alias("key")).groupBy("key").agg(F.min("part").alias("part"))
-    order = Window.orderBy("part")
-    return lows.select(
-        "part", F.when(F.row_number().over(order) > 1, F.col("key")).alias("low"), F.lead("key").over(order).alias("high"))
+def _ranges(places: DataFrame, parts: int) -> DataFrame:
+    """``(part, low, high)``: at most ``parts`` ranges with about as many of the places (one in BATCH_ROWS captures) each."""
+    split = places.repartitionByRange(parts, *places.columns).groupBy(F.spark_partition_id()).agg(F.min(F.struct("*")).alias("low"))
+    lows = sorted(tuple(r.low) for r in split.collect())
+    rows = [(k, low if k else None, high) for k, (low, high) in enumerate(zip(lows, [*lows[1:], None]))]
+    return places.sparkSession.createDataFrame(rows, f"part int, low {PLACE}, high {PLACE}")

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -149,6 +150,14 @@ def test_captures_come_back_in_order_with_revisits(spark, scratch):
         assert gzip.GzipFile(fileobj=data).read(8) == b"WARC/1.1"
 
 
+def test_captures_of_one_url_are_merged_by_several_tasks(spark, scratch):
+    pages = spark.range(0, 6_000, 1, 3).selectExpr("id AS page_id", "'https://a.example/' AS url", "string(id) AS html")
+    write_warc(pages, scratch)
+    got = capture_history(spark, scratch).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert [r.page_id for r in got] == list(range(6_000))
+    assert max(Counter(r.task for r in got).values()) <= 3_000
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = np.random.default_rng(1)
     for count in range(7):
