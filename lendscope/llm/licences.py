@@ -3,8 +3,8 @@
 Logistic regression over hashed word 1- and 2-grams tells licence families, other licences and
 ordinary text apart. It is trained on pieces of the templates below, on short forms made of licence
 names, and on a bounded sample of the corpus's own paragraphs. How sure it must be is calibrated on
-further paragraphs of the sample. A paragraph counts only if it also shares enough word pairs with
-a template of the predicted family.
+the scores of all paragraphs. A paragraph counts only if it also shares enough word pairs with a
+template of the predicted family.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.tables import id_and_text, run_folder, stored
 
-SAMPLE_PARAGRAPHS = 20_000  # ordinary paragraphs, at most, to train and calibrate on
+SAMPLE_PARAGRAPHS = 20_000  # ordinary paragraphs, at most, to train on
 FALSE_ALARMS = 0.001  # share of ordinary paragraphs that may pass the calibrated probability
+LEAST_CERTAINTY = 0.5  # that a paragraph states a licence, whatever the calibration says
 SHARED_PAIRS = 0.5  # of the paragraph's or the template's word pairs, whichever are fewer
 ORDINARY = "ordinary"  # text that states no licence
 UNKNOWN = "unknown"  # a licence of none of the families
@@ -134,23 +135,25 @@ def _template_pieces(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(float(FAMILIES.index(f)), text) for f, text in rows], "label double, paragraph string")
 
 
-def train_classifier(docs: DataFrame, folder: str) -> tuple[PipelineModel, float]:
-    """The fitted model and the probability that a licence paragraph must reach."""
+def train_classifier(docs: DataFrame, folder: str, sample_documents: int) -> PipelineModel:
+    """The model fitted to the templates and to ordinary paragraphs of ``sample_documents`` documents."""
     spark = docs.sparkSession
-    some = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PARAGRAPHS // 10)
+    some = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     ordinary = some.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) != ''")
     ordinary = _with_terms(ordinary.distinct().orderBy(F.xxhash64("paragraph")).limit(SAMPLE_PARAGRAPHS))
     ordinary = ordinary.where(_template_match(FAMILIES[1:]) < SHARED_PAIRS)
-    ordinary = stored(ordinary.select("terms", (F.pmod(F.hash("paragraph"), F.lit(2)) == 0).alias("trains")), f"{folder}/ordinary")
-    training = _with_terms(_template_pieces(spark)).select("label", "terms").union(
-        ordinary.where("trains").select(F.lit(0.0), "terms"))
-    model = Pipeline(stages=[
+    training = _with_terms(_template_pieces(spark)).select("label", "terms").union(ordinary.select(F.lit(0.0), "terms"))
+    return Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
         LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30),
     ]).fit(stored(training, f"{folder}/training"))
-    sure = _classified(model, ordinary.where("not trains"))
-    passed = sure.agg(F.percentile("certainty", F.lit(1 - FALSE_ALARMS))).first()[0]
-    return model, min(max(passed or 0.0, 0.5), 0.9)
+
+
+def least_certainty(scores: DataFrame) -> float:
+    """What a licence paragraph must reach, so that of all others only the share FALSE_ALARMS does."""
+    others = scores.where(F.coalesce("template_match", F.lit(0.0)) < SHARED_PAIRS)
+    passed = others.agg(F.percentile_approx("certainty", 1 - FALSE_ALARMS, 100_000)).first()[0]
+    return min(max(passed or 0.0, LEAST_CERTAINTY), 0.9)
 
 
 def _classified(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
@@ -185,17 +188,20 @@ def _overlap(pairs: Column, templates: list[tuple[str, ...]]) -> Column:
     return F.when(any_shared, F.array_max(shares)).otherwise(0.0)
 
 
-def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licences(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = SAMPLE_PARAGRAPHS // 10
+) -> DataFrame:
     """A row per paragraph (line) that states a licence: ``doc_id``, ``paragraph`` (its number from 0),
     ``family``, ``probability`` and ``template_match``. The family of any other licence is ``unknown``.
-    Null and empty texts have no paragraphs."""
+    Null and empty texts have no paragraphs. Ordinary text is learned from ``sample_documents``
+    documents, chosen by a hash of their ids; every paragraph is scored."""
     docs = id_and_text(docs, id_col, text_col)
-    model, least = train_classifier(docs, run_folder(docs.sparkSession, "licences"))
+    folder = run_folder(docs.sparkSession, "licences")
+    model = train_classifier(docs, folder, sample_documents)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph"))
-    found = _classified(model, _with_terms(lines)).where((F.col("family") != ORDINARY) & (F.col("certainty") >= least))
     match = F.coalesce(*(F.when(F.col("family") == f, _template_match([f])) for f in FAMILIES[1:]))
-    return (
-        found.withColumn("template_match", match)
-        .where(F.col("template_match") >= SHARED_PAIRS)
-        .select("doc_id", F.col("number").alias("paragraph"), "family", F.col("certainty").alias("probability"), "template_match")
-    )
+    scores = _classified(model, _with_terms(lines)).select(
+        "doc_id", "number", "family", "certainty", F.when(F.col("certainty") >= LEAST_CERTAINTY, match).alias("template_match"))
+    scores = stored(scores, f"{folder}/scores")
+    return scores.where((F.col("certainty") >= least_certainty(scores)) & (F.col("template_match") >= SHARED_PAIRS)).select(
+        "doc_id", F.col("number").alias("paragraph"), "family", F.col("certainty").alias("probability"), "template_match")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from lendscope.llm.jobs import score_toxicity
-from lendscope.llm.licences import find_licences
+from lendscope.llm.licences import find_licences, least_certainty
 from lendscope.llm.toxicity import fit_toxicity
 
 
@@ -46,3 +46,13 @@ def test_licence_notices_in_other_words_are_found(spark, docs):
     rows = spark.createDataFrame([(1000 + k, text) for k, text in enumerate(notices)], "doc_id long, text string")
     found = {r.doc_id - 1000: r.family for r in find_licences(docs.select("doc_id", "text").union(rows)).collect()}
     assert {text: found.get(k) for k, text in enumerate(notices)} == notices
+
+
+def test_licence_threshold_comes_from_all_paragraphs(spark, docs):
+    scores = spark.range(50_000).selectExpr("IF(id % 500 = 0, 0.8D, 0.1D) AS certainty", "CAST(NULL AS double) AS template_match")
+    licences = spark.range(50_000).selectExpr("0.99D AS certainty", "1D AS template_match")
+    assert least_certainty(scores.union(licences)) == 0.8
+    assert least_certainty(scores.where("certainty < 0.5")) == least_certainty(scores.limit(0)) == 0.5
+    notice = spark.createDataFrame([(1000, "Released under the MIT License.")], "doc_id long, text string")
+    found = find_licences(docs.select("doc_id", "text").union(notice), sample_documents=10).collect()
+    assert [(r.doc_id, r.family) for r in found] == [(1000, "MIT")]
