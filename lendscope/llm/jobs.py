@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from lendscope.llm import bpe, toxicity
 from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.licences import find_licences
+from lendscope.llm.main_text import extract_main_text
 from lendscope.llm.near_dedup import near_duplicates
 from lendscope.llm.neighbours import nearest_neighbours
+from lendscope.llm.phrases import find_phrases
 from lendscope.llm.sharding import assign_shards
 from lendscope.llm.substring_dedup import without_repeated_passages
 from lendscope.llm.tables import corpus_table, hex_sha256, run_folder
@@ -95,3 +97,13 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of the documents that states a licence, with the licence's family."""
     return find_licences(corpus_table(spark, tables_dir, "documents"))
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_main_text(corpus_table(spark, tables_dir, "pages"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return find_phrases(corpus_table(spark, tables_dir, "documents"))
