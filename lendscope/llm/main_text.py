@@ -60,14 +60,17 @@ LABELLED_PAGES = """
 3f 10f 2a+ 3a+ 15f 7f
 20f 5a+ 1a+ 6a+ 2a+ 9f 70f 24f
 5f 14f 1a+ 1a+ 1a+ 11f 16f
-3f 9f 2a+ 40a+ 4a+
-8f 1a+ 5a+
-2a+ 1a+
+3f 9f 2a+ 40a+ 4/4a+
+8f 1/1a+ 5a+ 3/3a+ 2/2a+
+2/2a+ 1a+ 1/1a+ 4a+
+70a+ 2f 65a+ 12f 90a+ 3f 60a+ 20f
+3f 60f 8f 65f 3f 66f 20f 150f 2f
 4/4f 3/3f 65+ 20+ 8+ 90+ 12f 30f
 3/3 2/2 1/1 9+ 80+ 130/5+ 60+ 12+ 5/3 2/2 10/1
 4/4 5/5 3/3 12+ 160+ 75/8+ 210+ 2/2 1/1 7
 6/6 6/6 35+ 40+ 28+ 50/4+ 3/3 8/6
-2 3/3 5/5 10+ 90+ 3+ 33+ 110+ 6/6 5/5 4
+2 3 5/5 10+ 90+ 3+ 33+ 110+ 6 5/5 4
+3 1 4 12+ 70+ 55+ 5 2 3 6 1
 1/1 1/1 1/1 6+ 96+ 81+ 2+ 60+ 8/6 3
 150+ 90+ 200+
 """

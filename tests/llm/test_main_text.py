@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,11 +48,16 @@ def test_odd_pages(spark):
     assert texts(spark, []) == {}
 
 
-def test_every_article_block_is_kept(spark):
-    rule = main_text_rule(spark)
-    shapes = [[(a, b, True, False), (c, 0, True, False), (12, 12, False, True)][:n] for a in (1, 9, 400) for b in (0, a) for c in (1, 80) for n in (1, 2, 3)]
-    rows = [(f, not furniture) for blocks in shapes for f, (*_, furniture) in zip(block_features(blocks), blocks)]
-    kept = spark.createDataFrame(rows, "features array<double>, article boolean").withColumn("main", rule_as_column(rule, F.col("features")))
+def test_marks_decide(spark):
+    """Whatever the lengths and links around it, a block inside an article is kept and page furniture is not."""
+    rng = random.Random(1)
+    rows = []
+    for _ in range(3_000):
+        sizes = [(n := rng.choice([1, 2, 4, 9, 20, 45, 65, 90, 400]), rng.choice([0, 0, n // 2, n])) for _ in range(rng.randint(1, 4))]
+        places = [rng.random() < 0.5 for _ in sizes]
+        rows += zip(block_features([(*size, article, not article) for size, article in zip(sizes, places)]), places)
+    kept = spark.createDataFrame(rows, "features array<double>, article boolean")
+    kept = kept.withColumn("main", rule_as_column(main_text_rule(spark), F.col("features")))
     assert kept.where("main != article").isEmpty()
 
 
