@@ -18,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -32,7 +33,7 @@ BEYOND = re.compile("[^\u0000-՗ -⁯]")
 INNER_SPACE = re.compile(r"\s \s|\s \Z")
 WORDS_REMEMBERED = 300_000  # a worker's memory: some 250 bytes for each of these
 PIECES_REMEMBERED = 300_000
-TEXTS_AT_ONCE = 512
+BYTES_AT_ONCE = 2 << 20  # of text that is encoded together
 LONG_WORD = 64
 
 
@@ -43,6 +44,18 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def _token_bytes(spec: dict) -> list[bytes]:
+    """The bytes that each token id of a parsed ``tokenizer.json`` stands for."""
+    alphabet, added = byte_alphabet(), {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    known = {i: bytes(alphabet[c] for c in t) for t, i in spec["model"]["vocab"].items()} | added
+    return [known.get(i, b"") for i in range(1 + max(known))]
+
+
+def token_bytes(path: str) -> list[bytes]:
+    with open(path, encoding="utf-8") as file:
+        return _token_bytes(json.load(file))
+
+
 class Vocabulary:
     """Tokens, merge ranks and added tokens of a byte-level BPE ``tokenizer.json``."""
 
@@ -57,12 +70,8 @@ class Vocabulary:
         for token in self.ids:
             self.reach[token[:3]] = max(self.reach.get(token[:3], 2), len(token))
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*self.ids.values(), *self.added.values()])
-        self.bytes_of = [b""] * size
-        for token, i in self.ids.items():
-            self.bytes_of[i] = token
-        for token, i in self.added.items():
-            self.bytes_of[i] = token.encode()
+        self.bytes_of = _token_bytes(spec)
+        size = len(self.bytes_of)
 
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         pairs = np.array([[self.ids[as_bytes[a]], self.ids[as_bytes[b]]] for a, b in merges], np.int64)
@@ -219,44 +228,62 @@ def worker_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+@cache
+def worker_token_bytes(path: str) -> list[bytes]:
+    """The bytes of each token, all that decoding needs."""
+    return token_bytes(path)
+
+
 def token_arrays(encoded: list[bytes]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])]).astype(np.int32)
     values = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows in order, with as many together as hold ``BYTES_AT_ONCE`` of text; a longer text stands alone."""
+    ends = np.cumsum(pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
+    edges = [0, *(np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in pairwise(edges) if a < b)
+
+
+def _decoded(ids: pa.Array, bytes_of: list[bytes]) -> pa.Array:
+    values, edges = ids.flatten().to_pylist(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+    return pa.array([b"".join(map(bytes_of.__getitem__, values[a:b])).decode("utf-8", "replace") for a, b in pairwise(edges)], pa.string())
+
+
+def encode_documents(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """``(doc_id, ids)``: the BPE token ids of every whole text.
 
     ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json`` that every executor can
     read. Added tokens that occur in a text become their own id. Null and empty texts have no ids.
+    With ``decode`` a third column, ``text``, holds what the ids decode to, made in the same pass.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer)
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                encoded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), token_arrays(encoded)], ["doc_id", "ids"])
+            for part in _parts(batch):
+                ids = token_arrays(encoder.encode([t or "" for t in part.column(1).to_pylist()]))
+                columns = {"doc_id": part.column(0), "ids": ids}
+                if decode:
+                    columns["text"] = _decoded(ids, encoder.vocabulary.bytes_of)
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return map_batches(id_and_text(docs, id_col, text_col), encode, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", text string" if decode else "")
+    return map_batches(id_and_text(docs, id_col, text_col), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``(doc_id, ids, text)``: the text that the token ids stand for; broken UTF-8 becomes U+FFFD."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = worker_encoder(tokenizer).vocabulary.bytes_of
+        bytes_of = worker_token_bytes(tokenizer)
         for batch in batches:
             ids = batch.column("ids")
-            values, edges = ids.flatten().to_pylist(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
-            texts = [
-                b"".join(map(bytes_of.__getitem__, values[a:b])).decode("utf-8", "replace")
-                for a, b in zip(edges, edges[1:])
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": ids, "text": _decoded(ids, bytes_of)})
 
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string")
 

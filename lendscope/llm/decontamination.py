@@ -4,7 +4,7 @@ Both sides are fingerprinted: of the hashes of all runs of k words, the smallest
 neighbouring runs is kept. Any shared span of 13 words contains a whole group, so it shares a
 fingerprint. Items shorter than that are fingerprinted with runs as long as they are.
 A shared fingerprint fixes how item and document lie over each other; the hit is then extended by
-comparing all words of the item at that alignment.
+comparing all words of the item at that alignment. Only texts with a shared fingerprint are moved.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import id_and_text, run_folder, stored
+from lendscope.llm.tables import id_and_text, possibly_among, run_folder, stored
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 8
@@ -61,8 +61,11 @@ def _fingerprints(words_col: str, gram: int, window: int) -> Column:
     return F.array_distinct(_smallest_of_neighbours(marked, window - gram + 1))
 
 
-def _exploded_fingerprints(table: DataFrame, gram: int, window: int, *keep: str) -> DataFrame:
-    mark = table.select(*keep, F.explode(_fingerprints("words", gram, window)).alias("mark"))
+def _exploded_fingerprints(table: DataFrame, windows: list[int], *keep: str) -> DataFrame:
+    """Fingerprints for every window length given, from one pass over the words."""
+    marks = F.concat(*[
+        F.coalesce(_fingerprints("words", GRAM_WORDS if n == WINDOW_WORDS else n, n), F.array().cast("array<bigint>")) for n in windows])
+    mark = table.select(*keep, F.explode(marks).alias("mark"))
     position = F.col("mark").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
     return mark.select(*keep, F.shiftright("mark", POSITION_BITS).alias("hash"), position.cast("int").alias("at"))
 
@@ -93,29 +96,35 @@ def benchmark_overlap(
     docs = id_and_text(docs, id_col, text_col)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("item_words"))
     items = stored(items.where("item is not null and size(item_words) > 0").distinct(), f"{folder}/items")
-    lengths = [r[0] for r in items.select(F.least(F.size("item_words"), F.lit(WINDOW_WORDS))).distinct().collect()]
-    hits = [_aligned(docs, items, n, f"{folder}/fingerprints-{n}") for n in sorted(lengths)]
-    counted = docs.withColumn("words", words(F.col("text"))).drop("text")
-    if not hits:
-        found = counted.withColumns({"n_hit": F.lit(0), "items": F.array().cast("array<string>")})
+    own_window = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
+    windows = sorted(r[0] for r in items.select(own_window).distinct().collect())  # 13 at most
+    docs = docs.withColumn("version", F.xxhash64("text"))  # tells texts that share an id apart
+    counted = docs.select("doc_id", "version", F.size(words(F.col("text"))).alias("n_words"))
+    if windows:
+        hits = stored(_aligned(docs, items, windows, folder), f"{folder}/hits")
+        texts = possibly_among(docs, hits).dropDuplicates(["doc_id", "version"]).join(hits, "doc_id")
+        found = _extended(texts.withColumn("words", words(F.col("text")))).select("doc_id", "version", "n_hit", "items")
+        counted = counted.join(found, ["doc_id", "version"], "left")
     else:
-        hits = reduce(DataFrame.union, hits).groupBy("doc_id").agg(F.collect_set("hit").alias("hits"))
-        found = _extended(counted.join(stored(hits, f"{folder}/hits"), "doc_id", "left"))
-    contaminated = (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
-    return found.withColumn("n_words", F.size("words")).select(
-        "doc_id", "n_words", "n_hit", "items", contaminated.alias("contaminated")
+        counted = counted.withColumns({"n_hit": F.lit(0), "items": F.lit(None).cast("array<string>")})
+    n_hit = F.coalesce("n_hit", F.lit(0))
+    return counted.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
 
 
-def _aligned(docs: DataFrame, items: DataFrame, window: int, path: str) -> DataFrame:
-    """``(doc_id, hit)`` for every alignment of an item of this window length that shares a fingerprint."""
-    gram = GRAM_WORDS if window == WINDOW_WORDS else window
-    fitting = items.where(F.least(F.size("item_words"), F.lit(WINDOW_WORDS)) == window).withColumnRenamed("item_words", "words")
-    known = _exploded_fingerprints(fitting, gram, window, "item", "words").withColumnRenamed("at", "item_at")
-    known = stored(known.withColumnRenamed("words", "item_words"), path)
-    ours = _exploded_fingerprints(docs.select("doc_id", words(F.col("text")).alias("words")), gram, window, "doc_id")
+def _aligned(docs: DataFrame, items: DataFrame, windows: list[int], folder: str) -> DataFrame:
+    """``(doc_id, hits)``: every alignment of an item with the document where they share a fingerprint."""
+    known = [
+        _exploded_fingerprints(
+            items.where(F.least(F.size("item_words"), F.lit(WINDOW_WORDS)) == n).withColumn("words", F.col("item_words")), [n], "item", "item_words")
+        for n in windows
+    ]
+    known = stored(reduce(DataFrame.union, known).withColumnRenamed("at", "item_at"), f"{folder}/fingerprints")
+    ours = _exploded_fingerprints(docs.select("doc_id", words(F.col("text")).alias("words")), windows, "doc_id")
     hit = F.struct("item", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
-    return ours.join(known, "hash").select("doc_id", hit.alias("hit"))
+    return ours.join(known, "hash").groupBy("doc_id").agg(F.collect_set(hit).alias("hits"))
 
 
 def _extended(aligned: DataFrame) -> DataFrame:

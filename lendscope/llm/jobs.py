@@ -47,8 +47,7 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    tokenizer = bpe.default_tokenizer()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    decoded = bpe.encode_documents(docs, bpe.default_tokenizer(), decode=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), hex_sha256(ids).alias("ids_sha256"),

@@ -40,6 +40,20 @@ def hex_sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def possibly_among(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows whose ``column`` occurs in ``ids``, and a few others: for use before a join that shuffles.
+
+    The ids are hashed into 2**26 bits, so what is copied to every task stays below 9 MB however many there are.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(1 << 26))
+    bits = ids.select(F.bitmap_bucket_number(place).alias("_part"), F.bitmap_bit_position(place).alias("_bit"))
+    bits = bits.groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("getbit", byte, (at % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(place) == F.col("_part")) & is_set, "left_semi")
+
+
 def one_task_per_row(rows: DataFrame, column: str) -> DataFrame:
     """Spread a small stored table of work items (files, key ranges) over as many tasks as it has rows.
 

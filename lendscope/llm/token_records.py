@@ -25,10 +25,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.bpe import TEXTS_AT_ONCE, Encoder
+from lendscope.llm.bpe import Encoder
 from lendscope.llm.tables import id_and_text, map_batches, one_task_per_row, stored
 
 HEAD, TAIL, INDEX_ENTRY = "<QI", "<I", "<qQ"
+TEXTS_AT_ONCE = 512
 MANIFEST = "file string, width int, first_doc long, n_docs long, n_tokens long"
 
 
