@@ -45,6 +45,16 @@ def dedup_keep_first(feed: DataFrame, keys: tuple[str, ...] = ("symbol", "date")
     )
 
 
+def filled_within_symbol(panel: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Each gap takes the symbol's nearest earlier value of that column, else its nearest later one."""
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    upto_now = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return panel.withColumns({
+        c: F.coalesce(F.last(c, ignorenulls=True).over(upto_now), F.first(c, ignorenulls=True).over(whole)) for c in columns
+    })
+
+
 def fill_fee_gaps(panel: DataFrame, columns: tuple[str, ...] = FILLED_COLUMNS) -> DataFrame:
     """Fill missing fees and rates within each symbol, then drop rows still missing one.
 
@@ -52,14 +62,7 @@ def fill_fee_gaps(panel: DataFrame, columns: tuple[str, ...] = FILLED_COLUMNS) -
     the gap), else the earliest later one. Each column is filled on its own and a
     value never crosses to another symbol, so a symbol that never has a fee drops out.
     """
-    by_date = Window.partitionBy("symbol").orderBy("date")
-    upto_now = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = {
-        c: F.coalesce(F.last(c, ignorenulls=True).over(upto_now), F.first(c, ignorenulls=True).over(whole))
-        for c in columns
-    }
-    return panel.withColumns(filled).dropna(subset=list(columns))
+    return filled_within_symbol(panel, columns).dropna(subset=list(columns))
 
 
 def repaired_available(total: Column | str = "total_lendable_qty", borrowed: Column | str = "borrowed_qty") -> Column:

@@ -136,7 +136,8 @@ def run_daily(
     if fact_obs.get["rows"] != clean_obs.get["rows"]:
         raise RuntimeError("fact rows differ from clean panel rows; nothing published")
     point_table(spark, table, staged)
-    create_serving_views(spark, table, settings)
+    if table == FACT_TABLE:  # the dashboard reads the desk's own table, never that of another job
+        create_serving_views(spark, table, settings)
 
     published = spark.table(table).select(*FACT_COLUMNS)
     latest = fact_obs.get["max_date"]
