@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["lending_feed", "borrow_metrics", "sector_universe", "eligibility_list", "events"]
+TABLES = ["lending_feed", "borrow_metrics", "sector_universe", "eligibility_list", "events", "orders"]
 
 
 def norm(v):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lendscope.plans import checks, daily_run, facts, feed, sectors
+from lendscope.plans import checks, daily_run, desk, facts, feed, sectors
 from tests.helpers import assert_same_rows
 
 PAIRS = {
@@ -74,6 +74,14 @@ PAIRS = {
     "reconcile_sector_scores": (daily_run.reconcile_sector_scores, daily_run.RECONCILE_SECTOR_SCORES_SQL),
     "fee_outliers": (facts.fee_outliers, facts.FEE_OUTLIERS_SQL),
     "htb_streaks": (facts.htb_streaks, facts.HTB_STREAKS_SQL),
+    "locate_short_orders": (desk.locate_short_orders, desk.LOCATE_SHORT_ORDERS_SQL),
+    "borrower_collateral": (desk.borrower_collateral, desk.BORROWER_COLLATERAL_SQL),
+    "lending_revenue": (desk.lending_revenue, desk.LENDING_REVENUE_SQL),
+    "borrow_cube": (desk.borrow_cube, desk.BORROW_CUBE_SQL),
+    "fee_volatility": (desk.fee_volatility, desk.FEE_VOLATILITY_SQL),
+    "panel_as_known": (desk.panel_as_known, desk.PANEL_AS_KNOWN_SQL),
+    "symbol_variants": (desk.symbol_variants, desk.SYMBOL_VARIANTS_SQL),
+    "migrate_fact_table": (desk.migrate_fact_table, desk.MIGRATE_FACT_TABLE_SQL),
 }
 
 
