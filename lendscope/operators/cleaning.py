@@ -80,12 +80,6 @@ def repair_quantities(df: DataFrame) -> DataFrame:
     return df.withColumn("available_borrow_qty", repaired_available())
 
 
-def repair_negative_quantities(df: DataFrame) -> DataFrame:
-    """Repair only rows whose available quantity is negative (a narrower repair)."""
-    avail = F.col("available_borrow_qty")
-    return df.withColumn("available_borrow_qty", F.when(avail < 0, repaired_available()).otherwise(avail))
-
-
 def relabel_repaired(df: DataFrame) -> DataFrame:
     """Notes ``negative_qty`` and ``missing_fee`` become ``repaired``; others are kept exactly."""
     note = F.col("data_quality_note")

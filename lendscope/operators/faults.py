@@ -31,8 +31,9 @@ def number_in_order(df: DataFrame, order: list[str], column: str = "ingest_seq",
     counts and the rows come from one materialisation, whatever order the input
     arrives in.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a given number, adaptive execution sizes the ranges by the data.
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

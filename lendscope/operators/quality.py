@@ -123,40 +123,37 @@ def check_axis_distinctness(facts: DataFrame, settings: Settings = DEFAULT_SETTI
     return pairs.withColumn("ok", true_or_false(F.abs("r") < F.lit(settings.max_axis_correlation)))
 
 
-def axis_firing_rates(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS, distinct: bool = True) -> DataFrame:
-    """Share of rows firing each axis, over all rows ('panel') and the latest date ('latest').
-
-    ``distinct=False`` skips removing repeated rows, for a table whose keys are known unique.
-    """
-    rows = distinct_rows(facts, AXIS_COLUMNS) if distinct else facts
+def _firing_rates(rows: DataFrame, settings: Settings) -> dict[tuple[str, str], Column]:
+    """The share of rows that fire each axis, by scope ('panel' or 'latest') and axis, as aggregates."""
     c = F.col
-    a, b, x = axis_predicates(c("utilization_pct"), c("borrow_fee_bps"), c("days_to_cover_proxy"), settings)
-    latest = c("date") == rows.select(F.max("date")).scalar()
-    n_latest = F.count_if(true_or_false(latest))
-    aggs = []
-    for name, pred in (("A", a), ("B", b), ("C", x)):
-        aggs.append(F.avg(pred.cast("double")).alias(f"panel|{name}"))
-        aggs.append(F.try_divide(F.count_if(pred & true_or_false(latest)).cast("double"), n_latest).alias(f"latest|{name}"))
-    wide = rows.agg(*aggs)
-    cells = [
-        F.struct(F.lit(scope).alias("scope"), F.lit(axis).alias("axis"), F.col(f"`{scope}|{axis}`").alias("rate"))
-        for scope in ("panel", "latest")
-        for axis in ("A", "B", "C")
-    ]
+    axes = axis_predicates(c("utilization_pct"), c("borrow_fee_bps"), c("days_to_cover_proxy"), settings)
+    latest = true_or_false(c("date") == rows.select(F.max("date")).scalar())
+    panel = {("panel", name): F.avg(pred.cast("double")) for name, pred in zip("ABC", axes)}
+    return panel | {
+        ("latest", name): F.try_divide(F.count_if(pred & latest).cast("double"), F.count_if(latest)) for name, pred in zip("ABC", axes)
+    }
+
+
+def axis_firing_rates(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Share of rows firing each axis, over all rows ('panel') and the latest date ('latest')."""
+    rows = distinct_rows(facts, AXIS_COLUMNS)
+    rates = _firing_rates(rows, settings)
+    wide = rows.agg(*[rate.alias(f"{scope}|{axis}") for (scope, axis), rate in rates.items()])
+    cells = [F.struct(F.lit(scope).alias("scope"), F.lit(axis).alias("axis"), F.col(f"`{scope}|{axis}`").alias("rate")) for scope, axis in rates]
     return wide.select(F.explode(F.array(*cells)).alias("_c")).select("_c.scope", "_c.axis", "_c.rate")
 
 
 def htb_diagnostics(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS, distinct: bool = True) -> DataFrame:
-    """Correlations, firing rates (panel and latest) and the latest date in nine rows.
+    """Correlations, firing rates (panel and latest) and the latest date in nine rows, from one aggregation.
 
     ``distinct=False`` skips removing repeated rows, for a table whose keys are known unique.
     """
     rows = distinct_rows(facts, AXIS_COLUMNS) if distinct else facts
-    corr = pair_correlations(rows).select(F.lit("corr").alias("section"), F.col("pair").alias("item"), F.col("r").alias("value"))
-    rates = axis_firing_rates(rows, settings, distinct=False).select(
-        F.concat(F.lit("firing_"), F.col("scope")).alias("section"), F.col("axis").alias("item"), F.col("rate").alias("value")
-    )
-    return corr.unionByName(rates).withColumn("latest_date", rows.select(F.max("date")).scalar())
+    figures = {("corr", f"{x}|{y}"): _pearson(x, y) for x, y in AXIS_PAIRS}
+    figures |= {(f"firing_{scope}", axis): rate for (scope, axis), rate in _firing_rates(rows, settings).items()}
+    wide = rows.agg(F.max("date").alias("latest_date"), *[f.alias(f"_{k}") for k, f in enumerate(figures.values())])
+    cells = [F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), F.col(f"_{k}").alias("value")) for k, (section, item) in enumerate(figures)]
+    return wide.select("latest_date", F.explode(F.array(*cells)).alias("_c")).select("_c.section", "_c.item", "_c.value", "latest_date")
 
 
 def check_sector_scores(latest_scores: DataFrame, universe: DataFrame) -> DataFrame:
@@ -427,3 +424,34 @@ def htb_streaks(facts: DataFrame) -> DataFrame:
         )
         .select("symbol", "start_date", "end_date", "n_rows", (c("end_date") == c("_last")).alias("ongoing"))
     )
+
+
+def flag_rule_backtest(
+    facts: DataFrame, utilization: tuple = (80.0, 85.0, 90.0), fee: tuple = (200.0, 300.0, 400.0), days_to_cover: tuple = (1.0, 2.0, 3.0),
+    rows_ahead: int = 5, settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """How often each choice of thresholds warned of stress: a sharp fall in availability or a fee jump soon after.
+
+    A row is judged if its symbol has ``rows_ahead`` later rows. All rules are counted in one
+    aggregation over the judged rows.
+    """
+    c = F.col
+    rows = distinct_rows(facts, [*AXIS_COLUMNS, "daily_available_change_pct", "daily_fee_change_bps"])
+    values = [nan_to_null(a) for a in AXIS_COLUMNS]
+    stress = true_or_false(nan_to_null("daily_available_change_pct") <= settings.avail_drop_pct) | true_or_false(
+        nan_to_null("daily_fee_change_bps") >= settings.fee_jump_bps)
+    ahead = Window.partitionBy("symbol").orderBy("date").rowsBetween(1, rows_ahead)
+    judged = rows.withColumn("_stress", stress).withColumns(
+        {"_stressed": F.max("_stress").over(ahead), "_ahead": F.count(F.lit(1)).over(ahead)}).where(c("_ahead") == rows_ahead)
+    rules = [(u, f, d) for u in utilization for f in fee for d in days_to_cover]
+    counts = []
+    for k, rule in enumerate(rules):
+        flagged = sum((true_or_false(v >= limit).cast("int") for v, limit in zip(values, rule)), F.lit(0)) >= settings.axes_required
+        counts += [F.count_if(flagged).alias(f"_f{k}"), F.count_if(flagged & c("_stressed")).alias(f"_h{k}")]
+    wide = judged.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("_stressed").alias("n_stressed"), *counts)
+    cells = [F.struct(*[F.lit(float(x)).alias(n) for x, n in zip(rule, ("min_utilization_pct", "min_fee_bps", "min_days_to_cover"))],
+                      c(f"_f{k}").alias("n_flagged"), c(f"_h{k}").alias("n_hits")) for k, rule in enumerate(rules)]
+    long = wide.select("n_rows", "n_stressed", F.explode(F.array(*cells)).alias("_c")).select("n_rows", "n_stressed", "_c.*")
+    return long.select(
+        "min_utilization_pct", "min_fee_bps", "min_days_to_cover", "n_rows", "n_stressed", "n_flagged", "n_hits",
+        F.try_divide("n_hits", "n_flagged").alias("precision"), F.try_divide("n_hits", "n_stressed").alias("recall"))

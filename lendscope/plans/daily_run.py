@@ -59,6 +59,10 @@ def publish_fact_table(
     violations = key_violations(facts, settings)
     if any(violations.values()):
         raise PublishRejected(violations)
+    return _publish_version(spark, facts, root, table)
+
+
+def _publish_version(spark: SparkSession, facts: DataFrame, root: str, table: str) -> str:
     location = f"{root}/versions/run-{uuid.uuid4().hex[:12]}"
     write_typed_partitioned(facts, location)
     point_table(spark, table, location)
@@ -198,11 +202,10 @@ def publish_fact_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     report says why.
     """
     facts = read_facts(spark, tables_dir)
-    try:
-        publish_fact_table(spark, facts, job_folder(spark, "publish_fact_table"), "published_borrow_metrics")
-    except PublishRejected:
-        pass
-    return quality.check_keys(facts)
+    violations = key_violations(facts)
+    if not any(violations.values()):
+        _publish_version(spark, facts, job_folder(spark, "publish_fact_table"), "published_borrow_metrics")
+    return spark.createDataFrame(list(violations.items()), "check string, violations bigint")
 
 
 SERVED_TABLE = "served_borrow_metrics"
@@ -262,8 +265,11 @@ def reconcile_published_scores(spark: SparkSession, facts: DataFrame) -> DataFra
 def export_outputs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the fact table and latest sector scores as headered CSV; returns the fact rows read back."""
     facts = read_facts(spark, tables_dir)
-    folder = job_folder(spark, "export_outputs_csv")
-    export_csv(sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS)), f"{folder}/sector_pressure")
+    folder = job_folder(spark, "export_outputs_csv", fresh=True)
+    # Means can differ in the last digit from one computation to the next, so the scores are
+    # stored once: what is exported and what it is compared with are the same rows.
+    sectors.sector_pressure(serving.snapshot(facts, columns=sectors.SCORE_INPUTS)).write.parquet(f"{folder}/scores")
+    export_csv(spark.read.schema(SECTOR_PRESSURE_SCHEMA).parquet(f"{folder}/scores"), f"{folder}/sector_pressure")
     return export_csv(facts.orderBy(*serving.export_order("symbol", "date")), f"{folder}/borrow_metrics")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions import nan_to_null
-from lendscope.operators import fees, forecast, history, loans, summaries
+from lendscope.operators import fees, forecast, history, loans, quality, summaries
 from lendscope.operators.cleaning import filled_within_symbol, repaired_available
 from lendscope.operators.faults import number_in_order
 from lendscope.operators.metrics import compute_metrics
@@ -192,6 +192,28 @@ FROM u LEFT JOIN b USING (symbol)
 """
 
 
+def flag_rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the hard-to-borrow rule, with present and other thresholds, warned of stress to come."""
+    return quality.flag_rule_backtest(read_facts(spark, tables_dir))
+
+
+FLAG_RULE_BACKTEST_SQL = """
+WITH d AS (SELECT DISTINCT date, symbol, utilization_pct AS u, borrow_fee_bps AS f, days_to_cover_proxy AS c,
+                  coalesce(daily_available_change_pct <= -15, false) OR coalesce(daily_fee_change_bps >= 100 AND NOT isnan(daily_fee_change_bps), false) AS stress
+           FROM borrow_metrics),
+j AS (SELECT *, bool_or(stress) OVER w AS stressed, count(*) OVER w AS n FROM d
+      WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)),
+r AS (SELECT * FROM (VALUES (80.0::DOUBLE), (85.0), (90.0)) a(mu), (VALUES (200.0::DOUBLE), (300.0), (400.0)) b(mf), (VALUES (1.0::DOUBLE), (2.0), (3.0)) c(mc)),
+x AS (SELECT mu, mf, mc, stressed, CAST(coalesce(u >= mu AND NOT isnan(u), false) AS INT) + CAST(coalesce(f >= mf AND NOT isnan(f), false) AS INT)
+                                   + CAST(coalesce(c >= mc AND NOT isnan(c), false) AS INT) >= 2 AS flagged FROM j, r WHERE n = 5)
+SELECT mu AS min_utilization_pct, mf AS min_fee_bps, mc AS min_days_to_cover, count(*) AS n_rows, count(*) FILTER (stressed) AS n_stressed,
+       count(*) FILTER (flagged) AS n_flagged, count(*) FILTER (flagged AND stressed) AS n_hits,
+       count(*) FILTER (flagged AND stressed) / nullif(count(*) FILTER (flagged), 0) AS precision,
+       count(*) FILTER (flagged AND stressed) / nullif(count(*) FILTER (stressed), 0) AS recall
+FROM x GROUP BY mu, mf, mc
+"""
+
+
 def stored_name_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged names and fee levels of the 30 days up to each date, from one stored summary per date."""
     folder = job_folder(spark, "stored_name_sketches", fresh=True)

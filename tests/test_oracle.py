@@ -74,6 +74,7 @@ PAIRS = {
     "reconcile_sector_scores": (daily_run.reconcile_sector_scores, daily_run.RECONCILE_SECTOR_SCORES_SQL),
     "fee_outliers": (facts.fee_outliers, facts.FEE_OUTLIERS_SQL),
     "htb_streaks": (facts.htb_streaks, facts.HTB_STREAKS_SQL),
+    "flag_rule_backtest": (desk.flag_rule_backtest, desk.FLAG_RULE_BACKTEST_SQL),
     "locate_short_orders": (desk.locate_short_orders, desk.LOCATE_SHORT_ORDERS_SQL),
     "borrower_collateral": (desk.borrower_collateral, desk.BORROWER_COLLATERAL_SQL),
     "lending_revenue": (desk.lending_revenue, desk.LENDING_REVENUE_SQL),
