@@ -6,6 +6,7 @@ Modules:
     checks      data-quality checks and diagnostics
     feed        cleaning and feed diagnostics over the raw feed
     daily_run   the whole daily run and its publishing, serving-view and export jobs
+    desk        locates, revenue, fee levels, forecasts and what was known when
     views       the four dashboard views, generated from the settings
     incremental merging late feed records into the date-partitioned table
 
