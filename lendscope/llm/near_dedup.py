@@ -6,8 +6,8 @@ bands; documents that agree in a band share a bucket and are candidates.
 
 Copies with equal shingle sets are folded into one representative first. Within a bucket,
 documents are compared with the bucket's most central member, not with each other: that
-connects a group of near copies in linear work. Only documents which that leaves apart are
-compared further, and only if enough of their shingles occur elsewhere at all.
+connects a group of near copies in linear work. Documents which that leaves apart are compared
+further only if one of their rarest shingles is also among the rarest of the other.
 """
 
 from __future__ import annotations
@@ -124,51 +124,39 @@ def _centres(members: DataFrame) -> DataFrame:
     )
 
 
-def _links_left_out(members: DataFrame, centres: DataFrame, labels: DataFrame, sets: DataFrame,
-                      percent: int, folder: str) -> DataFrame:
-    """Links between different components, of all pairs that could still reach the similarity.
+def _links_left_out(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links between different components, found by the rarest shingles of each document.
 
-    Shingles that no other candidate has bound every similarity of a document from above, so
-    documents that merely share a passage drop out here without being compared.
-    (Documents outside their bucket's main component are few, as its centre is linked to most.)
+    Two sets of the similarity share a shingle among the rarest of both: of n shingles, all but
+    the ``percent`` commonest, and one more. So documents from one template, which have only common
+    shingles in common, never meet. Those that do ask whole components, smaller ones the larger.
     """
-    label = labels.withColumnRenamed("id", "doc_id")
-    placed = members.join(label, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    main = centres.join(labels.withColumnRenamed("id", "centre"), "centre", "left").select(
-        "bucket", F.coalesce("component", "centre").alias("main")
-    )
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = open_buckets.where("low != high").join(main, "bucket").select("bucket", "main")
-    placed = stored(placed.join(open_buckets, "bucket").drop("members"), f"{folder}/apart")
-
-    open_sets = sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
-    own = (
-        open_sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
-        .groupBy("doc_id").agg(F.count("*").alias("own"))
-    )
-    bounds = (
-        open_sets.select("doc_id", F.size("shingles").alias("n")).join(own, "doc_id", "left")
-        .select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-        .where(100 * F.col("common") >= percent * F.col("n"))
-    )
-    placed = stored(placed.join(bounds, "doc_id"), f"{folder}/comparable")
-    outside = placed.where("component != main")
-    left = outside.select(
-        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"),
-        F.col("common").alias("common_a"))
-    right = outside.select(
-        "bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"),
-        F.col("common").alias("common_b"))
-    most = F.least("common_a", "common_b")
-    among = (
-        left.join(right, "bucket").where((F.col("of_a") != F.col("of_b")) & (F.col("a") < F.col("b")))
-        .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").distinct()
-    )
-    with_main = _links_to_component(
-        outside.select("doc_id", F.col("main").alias("component")).distinct(),
-        placed.where("component = main").select("doc_id", "component").distinct(), sets, percent)
-    return confirmed(among, sets, percent).union(with_main)
+    placed = members.select("bucket", "doc_id").join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = placed.join(several.where("low != high").select("bucket"), "bucket", "left_semi")
+    apart = stored(apart.select("doc_id", "component").distinct(), f"{folder}/apart")
+
+    open_sets = sets.join(apart.select("doc_id"), "doc_id", "left_semi")
+    held = stored(open_sets.select("doc_id", F.explode("shingles").alias("shingle")), f"{folder}/held")
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    common = held.join(common, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+    sizes = open_sets.select("doc_id", F.size("shingles").alias("n"))
+    most_apart = F.floor(F.col("n") * (100 - percent) / 100)
+    rare = (most_apart + 1 - (F.col("n") - F.size("common"))).cast("int")  # shingles of one document alone come first
+    rarest = common.join(sizes, "doc_id").withColumn("rare", rare).where("rare > 0").join(apart, "doc_id")
+    rarest = stored(rarest.select("doc_id", "component", "n", F.explode(F.slice("common.shingle", F.lit(1), F.col("rare"))).alias("shingle")),
+                    f"{folder}/rarest")
+
+    asking = stored(rarest.select("doc_id", "component").distinct(), f"{folder}/asking")
+    weights = asking.groupBy("component").agg(F.count("*").alias("weight"))
+    rarest = rarest.join(weights, "component")
+    others = rarest.groupBy("shingle", "component").agg(
+        F.first("weight").alias("their_weight"), F.min("n").alias("least"), F.max("n").alias("most")).withColumnRenamed("component", "other")
+    smaller = F.struct("weight", "component") < F.struct("their_weight", "other")
+    alike = (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
+    asked = rarest.join(others, "shingle").where(smaller & alike).select("doc_id", F.col("other").alias("component")).distinct()
+    return _links_to_component(stored(asked, f"{folder}/asked"), asking, sets, percent)
 
 
 def _links_to_component(outside: DataFrame, inside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -249,7 +237,7 @@ def near_duplicates(
     to_centre = to_centre.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = stored(confirmed(to_centre, sets, percent), f"{folder}/links")
     labels = components(links, f"{folder}/near-centres")
-    more = stored(_links_left_out(members, centres, labels, sets, percent, folder), f"{folder}/more-links")
+    more = stored(_links_left_out(members, labels, sets, percent, folder), f"{folder}/more-links")
     if not more.isEmpty():
         labels = components(links.union(more), f"{folder}/all")
 

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -21,7 +22,7 @@ from lendscope.llm.sharding import assign_shards
 from lendscope.llm.substring_dedup import without_repeated_passages
 from lendscope.llm.token_records import read_at, read_token_records, write_token_records
 from lendscope.llm.warc import capture_history, merge_sorted, write_warc
-from tests.llm.texts import benchmark, documents
+from tests.llm.texts import benchmark, documents, words
 
 
 def lower(text: str | None) -> str:
@@ -32,19 +33,40 @@ def spaced(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_near_duplicates(docs):
+def near_groups(rows: list[tuple[int, str | None]]) -> dict:
     sets = {}
-    for doc_id, text in documents():
+    for doc_id, text in rows:
         found = spaced(lower(text))
         sets[doc_id] = {tuple(found[k : k + 4]) for k in range(max(1, len(found) - 3))} if found else set()
     group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_near_duplicates(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, shingle_words=4).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert got == near_groups(documents())
+
+
+def test_near_duplicates_among_pages_of_one_template(spark):
+    """Made-up pages: most of their words are the template's, yet only edited copies of a page belong together."""
+    rng = random.Random(8)
+    template, rows = words(rng, 140), []
+    for page in range(60):
+        own = words(rng, 40)
+        for copy in range(1 + page % 3):
+            text = template + own
+            for k in rng.sample(range(len(text)), 3 * copy):
+                text[k] = f"edit{rng.random()}"
+            rows.append((10 * page + copy, " ".join(text)))
+    expected = near_groups(rows)
+    assert 60 <= len({component for _, component, _ in expected.values()}) < len(rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(table, shingle_words=4).collect()} == expected
+    assert near_duplicates(table.limit(0)).isEmpty()
 
 
 def test_repeated_passages(docs):
