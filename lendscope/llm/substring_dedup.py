@@ -1,15 +1,18 @@
-"""Passages that occur more than once: winnowed seeds are joined, then the windows around them compared.
+"""Passages that occur more than once: documents are joined on winnowed seeds, and matches extended word by word.
 
 A seed is the smallest hash among neighbouring word 6-grams. Every window of 20 words contains
-one, chosen by the window's words alone, so equal windows always share their seed. Only windows
-around seeds that occur more than once anywhere are looked at in full; runs of equal windows
-are the maximal repeats. Exact copies of a document never need that: their first copy decides.
+one, chosen by the window's words alone, so equal windows always share their seed. The windows
+around a seed that occurs more than once tell which earlier passage it may repeat, and at what
+distance. From there the words of both texts are compared, as far as they agree in both directions;
+repeats as long as a window are cut. Hashes only propose: no word goes unless its text occurs
+earlier. Exact copies of a document never need that: their first copy decides.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -19,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.shingles import WordHashes, ngram_hashes, sliding_minimum
-from lendscope.llm.tables import id_and_text, map_batches, run_folder, stored
+from lendscope.llm.tables import id_and_text, map_batches, possibly_among, run_folder, stored
 
 SEED_WORDS = 6
+BLOCK_WORDS = 32  # earlier texts are handed over in blocks of so many words
 WORD_WITH_SPACE = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
 
@@ -97,25 +101,62 @@ def _windows_at(docs: DataFrame, window: int) -> DataFrame:
     return map_batches(docs, extend, "hash long, doc_id long, start int")
 
 
+def _blocks(docs: DataFrame) -> DataFrame:
+    """``(source, block, theirs)``: the words of each wanted block of a text, joined by one space."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.column("blocks")
+            for k, text in enumerate(_unpacked(batch.column("packed"))):
+                words, blocks = text.split(), wanted[k].as_py()
+                theirs = [b" ".join(words[b * BLOCK_WORDS : (b + 1) * BLOCK_WORDS]) for b in blocks]
+                source = pa.array(np.full(len(blocks), batch.column("doc_id")[k].as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [source, pa.array(blocks, pa.int32()), pa.array(theirs, pa.binary())], ["source", "block", "theirs"])
+
+    return map_batches(docs, pick, "source long, block int, theirs binary")
+
+
+def repeated_stretches(words: list[bytes], earlier: Iterable[dict], window: int) -> Iterator[tuple[int, int]]:
+    """Start and end of every longest stretch of ``window`` or more words that equals an earlier text.
+
+    ``earlier`` has blocks of earlier texts: ``source``, ``block``, ``theirs`` and ``shift``, by how many
+    words the text at hand is ahead of the source where the two match.
+    """
+    equal = defaultdict(list)
+    for block in earlier:
+        theirs, first = block["theirs"].split(b" "), block["block"] * BLOCK_WORDS + block["shift"]
+        theirs, first = theirs[max(-first, 0) :], max(first, 0)
+        ours = words[first : first + len(theirs)]
+        same = range(first, first + len(ours)) if ours == theirs else [k for k, (a, b) in enumerate(zip(ours, theirs), first) if a == b]
+        equal[block["source"], block["shift"]].extend(same)
+    for places in equal.values():
+        at = np.sort(np.array(places, np.int64))
+        breaks = np.flatnonzero(np.diff(at) != 1) + 1
+        for start, end in zip([0, *breaks], [*breaks, len(at)]):
+            if end - start >= window:
+                yield int(at[start]), int(at[end - 1]) + 1
+
+
 def _without(docs: DataFrame, window: int, keep_spacing: bool) -> DataFrame:
-    """Each text without the words that the windows at ``starts`` cover (all words, if ``copy``)."""
+    """Each text without the words that repeat an earlier text (all words, if ``copy``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, texts = [], [], []
-            starts, copies = batch.column("starts"), batch.column("copy").to_pylist()
+            earlier, copies = batch.column("earlier"), batch.column("copy").to_pylist()
             for k, text in enumerate(_unpacked(batch.column("packed"))):
                 words = text.split()
                 kept = words
                 if copies[k] and len(words) >= window:
                     kept = []
-                elif starts[k].is_valid:
-                    at = starts[k].values.to_numpy(zero_copy_only=False)
+                elif earlier[k].is_valid:
                     edges = np.zeros(len(words) + 1, np.int32)
-                    edges[at] += 1
-                    edges[at + window] -= 1
+                    for start, end in repeated_stretches(words, earlier[k].as_py(), window):
+                        edges[start] += 1
+                        edges[end] -= 1
                     parts = WORD_WITH_SPACE.findall(text) if keep_spacing else words
-                    kept = list(compress(parts, (np.cumsum(edges[:-1]) == 0).tolist()))
+                    kept = list(compress(parts, (np.cumsum(edges[:-1]) == 0).tolist())) if edges.any() else words
                 totals.append(len(words))
                 removed.append(len(words) - len(kept))
                 texts.append(text if keep_spacing and kept is words else (b"" if keep_spacing else b" ").join(kept))
@@ -166,10 +207,19 @@ def without_repeated_passages(
         .where("times > 1").select("hash", "earliest"),
         f"{folder}/earliest",
     )
-    later = (
+    source_start = F.col("earliest.start")
+    last_word = source_start + F.lit(window - 1)
+    matches = (
         windows.join(earliest, "hash").where(F.struct("doc_id", "start") > F.col("earliest"))
-        .groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+        .select("doc_id", F.col("earliest.doc_id").alias("source"), (F.col("start") - source_start).alias("shift"),
+                F.explode(F.sequence(*(F.floor(w / BLOCK_WORDS).cast("int") for w in (source_start, last_word)))).alias("block"))
+        .distinct()
     )
+    matches = stored(matches, f"{folder}/matches")
+    wanted = matches.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
+    blocks = stored(_blocks(_packed(possibly_among(named, wanted)).join(wanted, "doc_id")), f"{folder}/blocks")
+    earlier = matches.join(blocks, ["source", "block"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("source", "shift", "block", "theirs")).alias("earlier"))
     return _without(
-        _packed(docs).join(later.join(copies, "doc_id", "full"), "doc_id", "left"), window, keep_spacing
+        _packed(docs).join(earlier.join(copies, "doc_id", "full"), "doc_id", "left"), window, keep_spacing
     )

@@ -19,7 +19,7 @@ from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.near_dedup import near_duplicates
 from lendscope.llm.neighbours import nearest_neighbours
 from lendscope.llm.sharding import assign_shards
-from lendscope.llm.substring_dedup import without_repeated_passages
+from lendscope.llm.substring_dedup import repeated_stretches, without_repeated_passages
 from lendscope.llm.token_records import read_at, read_token_records, write_token_records
 from lendscope.llm.warc import capture_history, merge_sorted, write_warc
 from tests.llm.texts import benchmark, documents, words
@@ -83,6 +83,18 @@ def test_repeated_passages(docs):
     assert got == expected
     untouched = {r.doc_id: r.text for r in without_repeated_passages(docs, keep_spacing=True).where("n_removed = 0").collect()}
     assert all(untouched[i] == (t or "") for i, t in documents() if i in untouched)
+    assert without_repeated_passages(docs.limit(0)).isEmpty()
+
+
+def test_equal_hashes_of_different_words_cut_nothing():
+    """Blocks proposed as earlier text: one really equal from the fourth word on, one that only its hash made equal."""
+    text = [b"w%d" % k for k in range(60)]
+    real = {"source": 1, "shift": 0, "block": 0, "theirs": b" ".join([b"x", b"y", b"z", *text[3:32]])}
+    assert list(repeated_stretches(text, [real], 20)) == [(3, 32)]
+    more = {"source": 1, "shift": 0, "block": 1, "theirs": b" ".join([*text[32:40], b"other"])}
+    assert list(repeated_stretches(text, [more, real], 20)) == [(3, 40)]
+    assert list(repeated_stretches(text, [{**real, "theirs": b" ".join(b"v%d" % k for k in range(32))}], 20)) == []
+    assert list(repeated_stretches(text, [{**real, "shift": 7}], 20)) == []
 
 
 def test_benchmark_overlap(spark, docs):
