@@ -41,6 +41,10 @@ def test_licence_notices_in_other_words_are_found(spark, docs):
         "Published under the Apache licence 2.0": "Apache", "Licensed under the Eclipse Public License 2.0.": "unknown",
         "Licensed under the Acme Widget License 1.0.": "unknown", "License: Acme-1.0": "unknown",
         "This work is licensed under the Acme License, version 3.": "unknown",
+        "Dieses Programm steht unter der MIT-Lizenz.": "MIT", "Publicado bajo la licencia Apache 2.0.": "Apache",
+        "Ce texte est publié sous licence CC BY-SA 4.0.": "CC BY-SA", "Alle Rechte vorbehalten.": "reserved",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby granted.": "ISC",
+        "The committee discussed the terms of the licence for two hours.": None, "Die Lizenz des Piloten ist abgelaufen.": None,
         "Mit der Zeit": None, "She renewed her driving license in May.": None, "He studied at MIT.": None,
     }
     rows = spark.createDataFrame([(1000 + k, text) for k, text in enumerate(notices)], "doc_id long, text string")
@@ -48,6 +52,24 @@ def test_licence_notices_in_other_words_are_found(spark, docs):
     assert {text: found.get(k) for k, text in enumerate(notices)} == notices
 
 
+def test_wrapped_licence_text_is_found_whole(spark, docs):
+    text = """Some words about the program.
+
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+# copies of the Software, subject to the following conditions:
+#
+# The above copyright notice and this permission notice shall be included in all
+# copies or substantial portions of the Software.
+The rest of the file has other things to tell."""
+    notice = spark.createDataFrame([(1000, text)], "doc_id long, text string")
+    found = find_licences(docs.select("doc_id", "text").union(notice)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1000, 2, "MIT"), (1000, 4, "MIT")]
+    assert find_licences(docs.select("doc_id", "text").limit(0)).isEmpty()
+
+
 def test_licence_threshold_comes_from_all_paragraphs(spark, docs):
     scores = spark.range(50_000).selectExpr("IF(id % 500 = 0, 0.8D, 0.1D) AS certainty", "CAST(NULL AS double) AS template_match")
     licences = spark.range(50_000).selectExpr("0.99D AS certainty", "1D AS template_match")
