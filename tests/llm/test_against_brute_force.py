@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from lendscope.llm.bpe import decode_documents, default_tokenizer, encode_documents
 from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.near_dedup import near_duplicates
-from lendscope.llm.neighbours import nearest_neighbours
+from lendscope.llm.neighbours import Buckets, nearest_neighbours
 from lendscope.llm.sharding import assign_shards
 from lendscope.llm.substring_dedup import repeated_stretches, without_repeated_passages
 from lendscope.llm.token_records import read_at, read_token_records, write_token_records
@@ -156,6 +156,32 @@ def test_neighbours_reach_the_recall_and_skip_unusable_vectors(spark):
     assert len(found) == 150 and hits >= 0.9 * 150
 
 
+def test_neighbours_of_every_vector_length_and_of_remote_queries(spark):
+    random = np.random.default_rng(5)
+    crowd = [(k, (np.r_[np.ones(8), np.zeros(8)] + random.normal(size=16) / 50).tolist()) for k in range(1, 700)]
+    rows = [*crowd, (1_000, [0.0] * 15 + [-1.0]), *((2_000 + k, [1.0, float(k)]) for k in range(4)), (3_000, [5.0, 0.0])]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id >= 1000").collect()
+    got = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (1_000, 2_000, 3_000)}
+    cosines = sorted((v[15] / np.linalg.norm(v), k) for k, v in crowd)  # of the remote query, signs turned
+    assert got[1_000] == [k for _, k in cosines[:5]]
+    assert got[2_000] == [3_000, 2_001, 2_002, 2_003] and got[3_000] == [2_000, 2_001, 2_002, 2_003]
+
+
+def test_share_of_buckets_looked_into_falls_as_the_table_grows():
+    shares = []
+    for rows in (2_000, 50_000, 5_000_000):
+        layout = Buckets.for_table(rows, 64)
+        buckets = np.prod([2 * w for w in layout.widths])
+        assert rows / 8 <= buckets <= rows
+        shares.append(layout.probes / buckets)
+    assert shares[0] > 3 * shares[1] > 9 * shares[2]
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    nothing = spark.createDataFrame([], "vec_id long, embedding array<float>, id string, vector string, length int")
+    assert nearest_neighbours(nothing, "vec_id % 50 = 0").isEmpty()
+
+
 def test_shards_fit_and_hold_every_row(spark, docs):
     repeated = docs.select("doc_id", "text").union(spark.range(300).selectExpr("7 AS doc_id", "repeat('z', 400) AS text"))
     shards = assign_shards(repeated, max_bytes=20_000)
