@@ -139,6 +139,15 @@ def test_token_records_keep_order_and_allow_single_reads(spark, docs, scratch):
     assert last == (documents()[-1][0], ids)
 
 
+def test_no_rows_give_no_tokens_records_or_captures(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, ids string, start string")
+    assert encode_documents(docs, default_tokenizer(), decode=True).isEmpty()
+    write_token_records(docs, f"{scratch}/records", default_tokenizer())
+    assert read_token_records(spark, f"{scratch}/records").isEmpty()
+    write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/warc")
+    assert capture_history(spark, f"{scratch}/warc").isEmpty()
+
+
 def test_neighbours_reach_the_recall_and_skip_unusable_vectors(spark):
     points = np.random.default_rng(3).normal(size=(1_500, 24)).round(3)
     points[40:60] = points[0]
