@@ -57,15 +57,19 @@ class PositionIndex:
         self.letters = np.unique(words)
         self.size = len(words)
         width = -(-self.size // 64)
-        has = np.zeros((words.shape[1], len(self.letters), width * 64), bool)
-        codes = np.searchsorted(self.letters, words)
-        has[np.arange(words.shape[1])[None, :], codes, np.arange(self.size)[:, None]] = True
+        has = np.zeros((words.shape[1], len(self.letters) + 1, width * 64), bool)
+        has[np.arange(words.shape[1])[None, :], self._codes(words), np.arange(self.size)[:, None]] = True
         self.sets = np.packbits(has, axis=2, bitorder="little").view("<u8")
 
+    def _codes(self, letters: np.ndarray) -> np.ndarray:
+        """The place of each letter's sets; letters that no indexed word has share the last one, which stays empty."""
+        codes = np.searchsorted(self.letters, letters)
+        return np.where(self.letters.take(codes, mode="clip") == letters, codes, len(self.letters))
+
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, word) where one letter of the query, all of one length, is replaced or one is added."""
         length = queries.shape[1]
-        codes = np.searchsorted(self.letters, queries)
+        codes = self._codes(queries)
         equal = np.full((len(queries), self.sets.shape[2]), ~np.uint64(0))
         replaced, longer = np.zeros_like(equal), np.zeros_like(equal)
         for k in range(length):
@@ -73,7 +77,7 @@ class PositionIndex:
             longer = (longer | equal) & behind
             replaced = (replaced & here) | (equal & ~here)
             equal &= here
-        ended = self.sets[length, np.searchsorted(self.letters, 0)]  # words as long as the queries
+        ended = self.sets[length, self._codes(np.array(0))]  # words as long as the queries
         found = (replaced & ended) | ((longer | equal) & ~ended)
         rows, columns = np.nonzero(found)
         bits = np.unpackbits(found[rows, columns].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")

@@ -52,6 +52,16 @@ def test_spelling_variants(spark, monkeypatch, together):
     assert any(v[2] and v[4] != v[2] for v in got.values())  # some words need two steps to their root
 
 
+def test_letters_that_few_words_have(spark, monkeypatch):
+    """A large group is compared piece by piece, and a piece may lack letters that another has."""
+    monkeypatch.setattr(spelling, "WORDS_TOGETHER", 5)
+    words = [f"prefix{a}{b}" for a, b in zip("abcdefghijklmnopqrstuvwxyzéÿ", "ÿzaybxcwdveuftgshriqjpkoélmn")] + ["prefixa", "prefixÿ", "prefixaa"]
+    texts = [" ".join([word] * (5 + 9 * k)) for k, word in enumerate(words)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.word: (r.n, r.n_near, r.form, r.form_n, r.root) for r in spelling.spelling_variants(docs).collect()}
+    assert got == expected(texts)
+
+
 def test_no_words(spark):
     for rows in ([], [(None,)], [("short",)]):
         assert spelling.spelling_variants(spark.createDataFrame(rows, "text string")).isEmpty()
