@@ -106,7 +106,8 @@ OTHER_USES = [
     "Le retiraron la licencia.", "La licencia de conducir cuesta diez euros.", "Il a perdu sa licence.", "Elle prépare une licence de droit.",
 ]
 #: A long line without an end of sentence goes on in the next one, behind its comment sign.
-WRAPPED = r"(?<=[^\n]{50})(?<![.!?:;]\s{0,2})\r?\n[ \t]*(?:#|//|\*|;|--)?[ \t]*(?=[\p{L}(\"])"
+#: The line end is looked for first: what stands before it would be slow to check at every character.
+WRAPPED = r"(?=\r?\n)(?<=[^\n]{50})(?<![.!?:;]\s{0,2})\r?\n[ \t]*(?:#|//|\*|;|--)?[ \t]*(?=[\p{L}(\"])"
 NAMED_FIRST = r"(?i)^\W*licen[sc]e\s*:\s*\w"  # a line "License: X" states a licence, whatever X is
 FAMILIES = [ORDINARY, *TEMPLATES, UNKNOWN]
 

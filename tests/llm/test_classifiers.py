@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from lendscope.llm.jobs import score_toxicity
-from lendscope.llm.licences import find_licences, least_certainty
+from lendscope.llm.licences import find_licences, least_certainty, paragraphs_of
 from lendscope.llm.toxicity import fit_toxicity
 
 
@@ -78,3 +79,17 @@ def test_licence_threshold_comes_from_all_paragraphs(spark, docs):
     notice = spark.createDataFrame([(1000, "Released under the MIT License.")], "doc_id long, text string")
     found = find_licences(docs.select("doc_id", "text").union(notice), sample_documents=10).collect()
     assert [(r.doc_id, r.family) for r in found] == [(1000, "MIT")]
+
+
+def test_a_long_line_is_split_about_as_fast_as_it_is_read(spark):
+    text = spark.createDataFrame([("word " * 1_000_000,)], "text string").localCheckpoint()
+
+    def seconds(split):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert text.select(F.size(split)).first()[0] == 1
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(paragraphs_of("text")) < 5 * seconds(F.split(F.regexp_replace("text", r"\r?\n", " "), "\n"))
