@@ -19,7 +19,7 @@ from lendscope.llm.phrases import find_phrases
 from lendscope.llm.sharding import assign_shards
 from lendscope.llm.substring_dedup import without_repeated_passages
 from lendscope.llm.tables import corpus_table, hex_sha256, run_folder
-from lendscope.llm.token_records import read_token_records, with_id_checksums, write_token_records
+from lendscope.llm.token_records import read_token_records, write_token_records
 from lendscope.llm.warc import capture_history, write_warc
 
 
@@ -38,7 +38,7 @@ def write_and_read_token_records(spark: SparkSession, tables_dir: str) -> DataFr
     """Documents written as binary token records and read back: position, length and checksum of each."""
     folder = run_folder(spark, "token-records")
     write_token_records(corpus_table(spark, tables_dir, "documents"), folder, bpe.default_tokenizer())
-    return with_id_checksums(read_token_records(spark, folder)).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_token_records(spark, folder, checksums=True).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

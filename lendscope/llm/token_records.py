@@ -133,19 +133,25 @@ def write_token_records(
     return stored(map_batches(ordered, write, MANIFEST), f"{folder}/manifest")
 
 
-def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, start, ids)`` of every record; ``start`` counts the ids of all documents before it."""
+def read_token_records(spark: SparkSession, folder: str, checksums: bool = False) -> DataFrame:
+    """``(doc_id, start, ids)`` of every record; ``start`` counts the ids of all documents before it.
+
+    With ``checksums`` also ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as little-endian
+    32-bit integers, made in the same pass.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for row in batch.to_pylist():
-                yield from _documents(store, f"{root}/{row['file']}", row["width"], row["start"])
+                for part in _documents(store, f"{root}/{row['file']}", row["width"], row["start"]):
+                    yield _with_checksums(part) if checksums else part
 
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     placed = manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return map_batches(one_task_per_row(placed, "file"), read, "doc_id long, start long, ids array<int>")
+    schema = "doc_id long, start long, ids array<int>" + (", n_tokens long, ids_crc32 long" if checksums else "")
+    return map_batches(one_task_per_row(placed, "file"), read, schema)
 
 
 def _documents(store: fs.FileSystem, name: str, width: int, start: int) -> Iterator[pa.RecordBatch]:
@@ -164,21 +170,13 @@ def _documents(store: fs.FileSystem, name: str, width: int, start: int) -> Itera
             )
 
 
-def with_id_checksums(records: DataFrame) -> DataFrame:
-    """Adds ``n_tokens`` and ``ids_crc32``: the CRC-32 of the ids as little-endian 32-bit integers."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, lengths = ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
-            ends = np.cumsum(lengths)
-            sums = [zlib.crc32(values[end - n : end].tobytes()) for n, end in zip(lengths.tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
-
-    return map_batches(records.select("doc_id", "start", "ids"), check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+def _with_checksums(records: pa.RecordBatch) -> pa.RecordBatch:
+    ids = records.column("ids")
+    values, lengths = ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
+    ends = np.cumsum(lengths)
+    sums = [zlib.crc32(values[end - n : end]) for n, end in zip(lengths.tolist(), ends.tolist())]
+    return pa.RecordBatch.from_arrays(
+        [*records.columns, pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())], [*records.schema.names, "n_tokens", "ids_crc32"])
 
 
 def read_at(folder: str, file: str, width: int, position: int) -> tuple[int, list[int]]:

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,14 @@ def test_token_records_keep_order_and_allow_single_reads(spark, docs, scratch):
     assert last == (documents()[-1][0], ids)
 
 
+def test_token_records_are_read_and_summed_up_in_one_pass(spark, docs, scratch):
+    write_token_records(docs, scratch, default_tokenizer())
+    records = read_token_records(spark, scratch, checksums=True)
+    assert records._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    for row in records.collect():
+        assert (row.n_tokens, row.ids_crc32) == (len(row.ids), zlib.crc32(np.array(row.ids, "<u4").tobytes()))
+
+
 def test_no_rows_give_no_tokens_records_or_captures(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string, ids string, start string")
     assert encode_documents(docs, default_tokenizer(), decode=True).isEmpty()
