@@ -129,7 +129,9 @@ def _links_left_out(members: DataFrame, labels: DataFrame, sets: DataFrame, perc
 
     Two sets of the similarity share a shingle among the rarest of both: of n shingles, all but
     the ``percent`` commonest, and one more. So documents from one template, which have only common
-    shingles in common, never meet. Those that do ask whole components, smaller ones the larger.
+    shingles in common, never meet. The first shingle that two sets share also bounds what they can
+    share at all, by what either has from there on: ``reach`` is the size of the largest set that a
+    document can be linked with from a shingle. Those that meet ask whole components, smaller ones the larger.
     """
     placed = members.select("bucket", "doc_id").join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
@@ -145,16 +147,18 @@ def _links_left_out(members: DataFrame, labels: DataFrame, sets: DataFrame, perc
     most_apart = F.floor(F.col("n") * (100 - percent) / 100)
     rare = (most_apart + 1 - (F.col("n") - F.size("common"))).cast("int")  # shingles of one document alone come first
     rarest = common.join(sizes, "doc_id").withColumn("rare", rare).where("rare > 0").join(apart, "doc_id")
-    rarest = stored(rarest.select("doc_id", "component", "n", F.explode(F.slice("common.shingle", F.lit(1), F.col("rare"))).alias("shingle")),
-                    f"{folder}/rarest")
+    rarest = rarest.select("doc_id", "component", "n", F.size("common").alias("left"),
+                           F.posexplode(F.slice("common.shingle", F.lit(1), F.col("rare"))).alias("place", "shingle"))
+    reach = F.floor((F.col("left") - F.col("place")) * (100 + percent) / percent) - F.col("n")
+    rarest = stored(rarest.select("doc_id", "component", "n", "shingle", reach.alias("reach")), f"{folder}/rarest")
 
     asking = stored(rarest.select("doc_id", "component").distinct(), f"{folder}/asking")
     weights = asking.groupBy("component").agg(F.count("*").alias("weight"))
     rarest = rarest.join(weights, "component")
     others = rarest.groupBy("shingle", "component").agg(
-        F.first("weight").alias("their_weight"), F.min("n").alias("least"), F.max("n").alias("most")).withColumnRenamed("component", "other")
+        F.first("weight").alias("their_weight"), F.min("n").alias("least"), F.max("reach").alias("their_reach")).withColumnRenamed("component", "other")
     smaller = F.struct("weight", "component") < F.struct("their_weight", "other")
-    alike = (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least"))
+    alike = (F.col("reach") >= F.col("least")) & (F.col("their_reach") >= F.col("n"))
     asked = rarest.join(others, "shingle").where(smaller & alike).select("doc_id", F.col("other").alias("component")).distinct()
     return _links_to_component(stored(asked, f"{folder}/asked"), asking, sets, percent)
 

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lendscope.llm import near_dedup
 from lendscope.llm.bpe import decode_documents, default_tokenizer, encode_documents
 from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.near_dedup import near_duplicates
@@ -70,6 +71,22 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert near_duplicates(table.limit(0)).isEmpty()
 
 
+def test_edited_copies_too_far_apart_do_not_ask_each_other(spark, monkeypatch):
+    """Made-up copies of one text, each with edits of its own: any two share most words, yet too few for a link."""
+    rng, asked = random.Random(9), []
+    base, rows = words(rng, 200), []
+    for copy in range(80):
+        text = list(base)
+        for k in range(copy % 20, 200, 25):
+            text[k] = f"edit{rng.random()}"
+        rows.append((copy, " ".join(text)))
+    compare = near_dedup._links_to_component
+    monkeypatch.setattr(near_dedup, "_links_to_component", lambda outside, *rest: asked.append(outside.count()) or compare(outside, *rest))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_groups(rows)
+    assert sum(asked) <= len(rows)
+
+
 def test_repeated_passages(docs):
     seen, expected = set(), {}
     for doc_id, text in documents():
