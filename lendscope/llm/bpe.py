@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 BEYOND = re.compile("[^\u0000-՗ -⁯]")
 #: Within three white-space characters a space need not start a word.
 INNER_SPACE = re.compile(r"\s \s|\s \Z")
-WORDS_REMEMBERED = 300_000  # a worker's memory: some 250 bytes for each of these
+WORDS_REMEMBERED = 200_000  # a worker's memory: some 250 bytes for each of these
 PIECES_REMEMBERED = 300_000
 BYTES_AT_ONCE = 2 << 20  # of text that is encoded together
 LONG_WORD = 64
@@ -160,15 +160,33 @@ class Vocabulary:
         return guesses
 
 
+class Memory(dict):
+    """What was encoded lately. When full it forgets the half that was not asked for since the last time."""
+
+    def __init__(self, most: int) -> None:
+        super().__init__()
+        self.most, self.older = most, {}
+
+    def missing(self, asked: set[str]) -> list[str]:
+        """Those of ``asked`` that are not remembered; the others can be looked up from now on."""
+        if len(self) > self.most // 2:
+            self.older = dict(self)
+            self.clear()
+        unknown = list(filterfalse(self.__contains__, asked))  # a difference of sets would walk the whole memory
+        again = list(filter(self.older.__contains__, unknown))
+        self.update(zip(again, map(self.older.__getitem__, again)))
+        return list(filterfalse(self.__contains__, unknown)) if again else unknown
+
+
 class Encoder:
     """Whole texts to token ids. Texts are cut at spaces; each distinct piece is encoded once."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, pieces_remembered: int = PIECES_REMEMBERED) -> None:
         self.vocabulary = Vocabulary(path)
         self.tokenizer = Tokenizer.from_file(path)
         self.special = regex.compile("|".join(map(regex.escape, self.vocabulary.added)) or "(?!)")
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}  # a piece stands for itself with a space before it
+        self.words = Memory(WORDS_REMEMBERED)
+        self.pieces = Memory(pieces_remembered)  # a piece stands for itself with a space before it
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return self.vocabulary.encode_words([w.encode() for w in words])
@@ -181,7 +199,7 @@ class Encoder:
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers, by words."""
         split, known = [self._words(t) for t in texts], self.words
-        new = list({w for words in split for w in words} - known.keys())
+        new = known.missing({w for words in split for w in words})
         tokens = self.encode_words(new)
         flat = np.array([t for ids in tokens for t in ids], "<u4").tobytes()
         ends = np.cumsum([0, *map(len, tokens)]) * 4
@@ -209,11 +227,8 @@ class Encoder:
         return self._encode_all([" " + p for p in pieces])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        for memory, most in ((self.words, WORDS_REMEMBERED), (self.pieces, PIECES_REMEMBERED)):
-            if len(memory) > most:
-                memory.clear()
         cut = [None if self.special.search(t) or INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list({p for pieces in cut if pieces for p in pieces[1:]} - self.pieces.keys())
+        new = self.pieces.missing({p for pieces in cut if pieces for p in pieces[1:]})
         self.pieces.update(zip(new, self.encode_pieces(new)))
         heads = self._encode_all([pieces[0] if pieces else "" for pieces in cut])
         return [

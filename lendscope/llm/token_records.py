@@ -30,6 +30,7 @@ from lendscope.llm.tables import id_and_text, map_batches, one_task_per_row, sto
 
 HEAD, TAIL, INDEX_ENTRY = "<QI", "<I", "<qQ"
 TEXTS_AT_ONCE = 512
+PIECES_REMEMBERED = 700_000  # more than elsewhere: no decoding and no other memory stands beside it
 MANIFEST = "file string, width int, first_doc long, n_docs long, n_tokens long"
 
 
@@ -38,7 +39,7 @@ class LibraryEncoder(Encoder):
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use every core already; more threads take memory
-        super().__init__(path)
+        super().__init__(path, PIECES_REMEMBERED)
         self.opens_piece = np.array([token.startswith(b" ") for token in self.vocabulary.bytes_of])
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
