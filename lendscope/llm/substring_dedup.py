@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.shingles import WordHashes, ngram_hashes, sliding_minimum
-from lendscope.llm.tables import id_and_text, map_batches, possibly_among, run_folder, stored
+from lendscope.llm.tables import binaries, id_and_text, map_batches, possibly_among, run_folder, stored
 
 SEED_WORDS = 6
 BLOCK_WORDS = 32  # earlier texts are handed over in blocks of so many words
@@ -48,8 +48,8 @@ def _seeds(docs: DataFrame, window: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             seeds, counts, sizes = [], [], []
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
-                found, _ = window_seeds(hashes.of((text or b"").split()), window)
+            for text in binaries(batch.column(1)):
+                found, _ = window_seeds(hashes.of(text.split()), window)
                 found, times = np.unique(found, return_counts=True)
                 seeds.append(found)
                 counts.append(times)
@@ -69,7 +69,7 @@ def _packed(docs: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            texts = [packer.compress(t or b"") for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            texts = [packer.compress(t) for t in binaries(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
     return map_batches(docs, pack, "doc_id long, packed binary")
@@ -77,7 +77,13 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(column: pa.Array) -> Iterator[bytes]:
     opener = zstandard.ZstdDecompressor()
-    return (opener.decompress(p) for p in column.to_pylist())
+    return map(opener.decompress, binaries(column))
+
+
+def _packed_with(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Documents, packed, with what is known about each. Both sides are shuffled even if one is small: packing and
+    what comes next would else be one stage, in which every task holds two Python workers."""
+    return _packed(docs).join(facts.hint("merge"), "doc_id", how)
 
 
 def _windows_at(docs: DataFrame, window: int) -> DataFrame:
@@ -195,13 +201,13 @@ def without_repeated_passages(
     copies = keyed.join(first, ["key", "key_2"]).where("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
     copies = stored(copies, f"{folder}/copies")
 
-    seeds = _seeds(named, window)
+    seeds = stored(_seeds(named, window), f"{folder}/seeds-of-documents")
     repeated = stored(
         seeds.groupBy("seed").agg(F.sum("times").alias("times")).where("times > 1").select("seed"), f"{folder}/seeds"
     )
     marked = seeds.select("seed", "doc_id").join(repeated, "seed").join(copies, "doc_id", "left_anti")
     marked = marked.groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
-    windows = stored(_windows_at(_packed(named).join(marked, "doc_id"), window), f"{folder}/windows")
+    windows = stored(_windows_at(_packed_with(named, marked), window), f"{folder}/windows")
     earliest = stored(
         windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("times"))
         .where("times > 1").select("hash", "earliest"),
@@ -217,9 +223,7 @@ def without_repeated_passages(
     )
     matches = stored(matches, f"{folder}/matches")
     wanted = matches.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
-    blocks = stored(_blocks(_packed(possibly_among(named, wanted)).join(wanted, "doc_id")), f"{folder}/blocks")
+    blocks = stored(_blocks(_packed_with(possibly_among(named, wanted), wanted)), f"{folder}/blocks")
     earlier = matches.join(blocks, ["source", "block"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("source", "shift", "block", "theirs")).alias("earlier"))
-    return _without(
-        _packed(docs).join(earlier.join(copies, "doc_id", "full"), "doc_id", "left"), window, keep_spacing
-    )
+    return _without(_packed_with(docs, earlier.join(copies, "doc_id", "full"), "left"), window, keep_spacing)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendscope.llm import bpe, near_dedup
+from lendscope.llm import bpe, near_dedup, substring_dedup
 from lendscope.llm.bpe import decode_documents, default_tokenizer, encode_documents
 from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.near_dedup import near_duplicates
@@ -107,6 +107,14 @@ def test_repeated_passages(docs):
     assert without_repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_packing_is_a_stage_of_its_own_however_few_texts_repeat(docs):
+    """Python workers that feed each other within one task take twice the memory."""
+    facts = docs.sparkSession.range(3).withColumnRenamed("id", "doc_id")
+    used = substring_dedup._packed_with(docs.select("doc_id", "text"), facts)
+    plan = used._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and plan.index("Exchange") < plan.index("MapInArrow")
+
+
 def test_equal_hashes_of_different_words_cut_nothing():
     """Blocks proposed as earlier text: one really equal from the fourth word on, one that only its hash made equal."""
     text = [b"w%d" % k for k in range(60)]
