@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -55,6 +56,17 @@ def test_phrases(spark, monkeypatch, chunk_words, top):
     assert got == counted(rows, top) and len(got) > 5
 
 
+def test_only_the_texts_are_stored_by_chunk(spark, monkeypatch, scratch):
+    docs = spark.createDataFrame(made_up_texts(), "lang string, text string")
+    rows = []
+    for chunks in (1, 6):
+        folder = f"{scratch}/{chunks}"
+        monkeypatch.setattr(phrases, "run_folder", lambda *_, folder=folder: folder)
+        phrases.find_phrases(docs.repartition(chunks))
+        rows.append(sum(spark.read.parquet(f"{folder}/{name}").count() for name in os.listdir(folder) if name != "chunks"))
+    assert rows[0] == rows[1] > 0
+
+
 def test_nothing_to_find(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert phrases.find_phrases(empty).isEmpty()
